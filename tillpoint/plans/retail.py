@@ -335,7 +335,13 @@ def store_scorecard(sales: DataFrame, products: DataFrame, stores: DataFrame, in
     known = (
         stores.filter(F.col("store_id").isNotNull())
         .groupBy("store_id")
-        .agg(F.min(F.struct("store_name", "store_location")).alias("__s"))
+        .agg(
+            F.min(
+                F.struct(
+                    F.col("store_name").isNull(), "store_name", F.col("store_location").isNull(), "store_location"
+                )
+            ).alias("__s")
+        )
         .select("store_id", F.col("__s.store_name").alias("store_name"), F.col("__s.store_location").alias("store_location"))
     )
     out = known.join(per_store_sales, "store_id", "left").join(per_store_stock, "store_id", "left")

@@ -179,7 +179,7 @@ GROUP BY p.product_name ORDER BY revenue DESC NULLS FIRST, product_name ASC NULL
 
 STORE_SCORECARD_SQL = f"""
 WITH known AS (
-  SELECT store_id, min(struct_pack(n := store_name, l := store_location)) AS s FROM toy_stores
+  SELECT store_id, min(struct_pack(a := store_name IS NULL, n := store_name, b := store_location IS NULL, l := store_location)) AS s FROM toy_stores
   WHERE store_id IS NOT NULL GROUP BY store_id
 ),
 sp AS (
