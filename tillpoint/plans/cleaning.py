@@ -149,11 +149,12 @@ def fill_missing_contacts(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the whole pipeline
 
 
-def clean_orders(raw: DataFrame, signup_from: str = "signup_date") -> DataFrame:
+def clean_orders(raw: DataFrame, signup_from: str = "signup_date", carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed, standardised orders: one row per raw row, none added, dropped or merged.
 
     ``signup_from="order_date"`` copies the cleaned order date into
-    ``signup_date`` instead of parsing the sign-up text.
+    ``signup_date`` instead of parsing the sign-up text; ``carry`` names extra
+    input columns passed through unchanged after the cleaned ones.
     """
     signup = parse_date_by_shape("order_date" if signup_from == "order_date" else "signup_date")
     return raw.select(
@@ -169,6 +170,7 @@ def clean_orders(raw: DataFrame, signup_from: str = "signup_date") -> DataFrame:
         state_clean().alias("state"),
         signup.alias("signup_date"),
         "ingested_at",
+        *carry,
     )
 
 
@@ -317,3 +319,26 @@ def run_csv_round_trip_orders(spark: SparkSession, root: str, path: str | None =
 
 def run_clean_customer_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return publish_clean_orders(_raw(spark, root), out_dir or run_dir(spark, "clean_customer_orders"))
+
+
+def approx_amount_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of cleaned amounts per cleaned category.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, so it
+    aggregates partially on every partition; its rank error is at most
+    ``amounts / accuracy`` and each result is an amount that occurs.
+    """
+    amounts = raw.select(category_clean().alias("product_category"), amount_clean().alias("__amount"))
+    q = F.percentile_approx("__amount", [0.5, 0.9], accuracy)
+    return amounts.groupBy("product_category").agg(
+        F.count("__amount").alias("amounts"), q.alias("__q")
+    ).select(
+        "product_category",
+        "amounts",
+        F.col("__q")[0].cast("decimal(18,2)").alias("p50"),
+        F.col("__q")[1].cast("decimal(18,2)").alias("p90"),
+    )
+
+
+def run_approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx_amount_quantiles(_raw(spark, root))

@@ -86,8 +86,11 @@ NORMALIZE_STATE_SQL = f"SELECT order_id, {_STATE} AS state FROM raw_orders"
 
 NORMALIZE_PAYMENT_SQL = f"SELECT order_id, {_PAYMENT} AS payment_method FROM raw_orders"
 
+CLEANED_COLUMNS = ", ".join(f"{e} AS {c}" for c, e in _CLEAN.items())
+"""The cleaned columns between order_id and ingested_at, as a SELECT list over raw columns."""
+
 CLEAN_CUSTOMER_ORDERS_SQL = f"""
-SELECT order_id, {', '.join(f'{e} AS {c}' for c, e in _CLEAN.items())}, ingested_at FROM raw_orders
+SELECT order_id, {CLEANED_COLUMNS}, ingested_at FROM raw_orders
 """
 
 ORDER_CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(
@@ -98,15 +101,8 @@ FROM raw_orders"""
     for c, e in _CLEAN.items()
 )
 
-UPSERT_CLEAN_ORDERS_SQL = f"""
-WITH ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY order_id
-    ORDER BY ingested_at DESC NULLS LAST,
-      customer_id DESC NULLS LAST, customer_name DESC NULLS LAST, email DESC NULLS LAST, order_date DESC NULLS LAST,
-      product_category DESC NULLS LAST, order_amount DESC NULLS LAST, payment_method DESC NULLS LAST,
-      country DESC NULLS LAST, state DESC NULLS LAST, signup_date DESC NULLS LAST) AS rn
-  FROM raw_orders WHERE order_id IS NOT NULL
-)
-SELECT order_id, {', '.join(f'{e} AS {c}' for c, e in _CLEAN.items())}, ingested_at FROM ranked WHERE rn = 1
+APPROX_ORDER_AMOUNT_QUANTILES_SQL = f"""
+SELECT {_CATEGORY} AS product_category, COUNT({money(_NAN)}) AS amounts,
+       quantile_disc({money(_NAN)}, 0.5) AS p50, quantile_disc({money(_NAN)}, 0.9) AS p90
+FROM raw_orders GROUP BY 1
 """

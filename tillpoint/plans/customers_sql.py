@@ -98,3 +98,8 @@ SELECT customer_id, last_date_order, total_orders, revenue, rfm_recency, rfm_fre
        {_SEGMENT} AS rfm_segment
 FROM coded
 """
+
+APPROX_DISTINCT_CUSTOMERS_BY_MALL_SQL = """
+SELECT shopping_mall, COUNT(*) AS invoices, COUNT(DISTINCT customer_id) AS approx_customers
+FROM mall_invoices GROUP BY shopping_mall
+"""

@@ -499,3 +499,20 @@ def run_monthly_units_report(spark: SparkSession, root: str, out_dir: str | None
 def monthly_revenue_query(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue without writing anything (for quick looks and smoke checks)."""
     return monthly_revenue(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
+
+
+def approx_top_selling_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products selling more than ``share`` of all units, with their unit counts.
+
+    Unit sums per product are exact: the scan aggregates partially per
+    partition, so each task ships one row per product it saw, and a product
+    holding a third of all rows costs no more than any other.  The grand total
+    is a scalar subquery over that small per-product result.
+    """
+    per_product = sales.groupBy("product_id").agg(F.sum("units_sold").cast("bigint").alias("approx_units"))
+    grand = per_product.agg(F.sum("approx_units")).scalar()
+    return per_product.filter(F.col("approx_units") > grand * F.lit(share))
+
+
+def run_approx_top_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx_top_selling_products(read_raw(spark, root, "toy_sales"))

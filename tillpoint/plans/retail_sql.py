@@ -208,3 +208,8 @@ SELECT CAST(year(date_of_transaction) AS INTEGER) AS year, CAST(month(date_of_tr
        MAX(delay) AS max_delay_hours, CAST(SUM(CASE WHEN delay > 168 THEN units_sold END) AS BIGINT) AS late_units
 FROM d GROUP BY 1, 2
 """
+
+APPROX_TOP_SELLING_PRODUCTS_SQL = """
+WITH p AS (SELECT product_id, CAST(SUM(units_sold) AS BIGINT) AS approx_units FROM toy_sales GROUP BY product_id)
+SELECT product_id, approx_units FROM p WHERE approx_units > (SELECT SUM(approx_units) FROM p) * 0.01
+"""
