@@ -20,13 +20,31 @@ DEFAULT_BROADCAST_ROWS = 500_000
 """Largest dimension, in rows, that ``lookup_join`` ships to every executor."""
 
 
+_checked: dict[tuple, bool] = {}
+
+
+def _fits(dim: DataFrame, max_rows: int) -> bool:
+    # The same plan over the same files has the same size, so a check is reused
+    # until the files change (rewritten tables get new file names).
+    try:
+        key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _checked:
+        return _checked[key]
+    fits = dim.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _checked[key] = fits
+    return fits
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so checking a large side costs
     little; the decision rests on a proven row bound, not an estimate.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    if _fits(dim, max_rows):
         return F.broadcast(dim)
     return dim
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillpoint.functions import format_count, format_money, format_percent, parse_money, round_half_away, rounded_mean, to_money
 from tillpoint.operators import lookup_join, top_k, with_total
@@ -219,9 +220,10 @@ def units_by_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def store_unit_share(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Units per store with each store's share of all units sold in known stores."""
     rows = units_by_store(sales, stores)
-    grand = rows.agg(F.sum("total_units")).scalar()
-    pct = round_half_away(F.col("total_units") * F.lit(100), grand, 2)
-    return rows.withColumn("pct_of_total", format_percent(pct)).orderBy(_desc("total_units"), _asc("store_name"))
+    with_grand = rows.withColumn("__grand", rows.agg(F.sum("total_units")).scalar())
+    pct = round_half_away(F.col("total_units") * F.lit(100), F.col("__grand"), 2)
+    out = with_grand.select("store_name", "total_units", format_percent(pct).alias("pct_of_total"))
+    return out.orderBy(_desc("total_units"), _asc("store_name"))
 
 
 def revenue_by_location(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -504,14 +506,17 @@ def monthly_revenue_query(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_selling_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products selling more than ``share`` of all units, with their unit counts.
 
-    Unit sums per product are exact: the scan aggregates partially per
-    partition, so each task ships one row per product it saw, and a product
-    holding a third of all rows costs no more than any other.  The grand total
-    is a scalar subquery over that small per-product result.
+    Unit sums per product are exact and the sales are read once: the scan
+    aggregates partially per partition, so each task ships one row per product
+    it saw, and a product holding a third of all rows costs no more than any
+    other.  The grand total is then summed over that per-product result, whose
+    size is bounded by the product catalogue, not by the sales.
     """
     per_product = sales.groupBy("product_id").agg(F.sum("units_sold").cast("bigint").alias("approx_units"))
-    grand = per_product.agg(F.sum("approx_units")).scalar()
-    return per_product.filter(F.col("approx_units") > grand * F.lit(share))
+    grand = F.sum("approx_units").over(Window.partitionBy())
+    return per_product.withColumn("__grand", grand).filter(F.col("approx_units") > F.col("__grand") * F.lit(share)).drop(
+        "__grand"
+    )
 
 
 def run_approx_top_selling_products(spark: SparkSession, root: str) -> DataFrame:
