@@ -1,15 +1,19 @@
 """A cleaned orders table with one current row per order id, merged batch by batch.
 
 Orders arrive in batches and may be corrected later (same order id, later
-``ingested_at``).  Each merge unions the current table with the cleaned new
-batch and keeps, per order id, the row with the greatest ``ingested_at``;
-identical arrival times are broken by the raw columns in table order as
-binary text, NULL lowest.  The tie-break key travels with each row, so the
-choice is the same whichever batch a row came in.
-
-Each merge writes a new version folder and then records the batch in a
-ledger; a batch already in the ledger is skipped, and a merge interrupted
-before its ledger entry is simply redone into the same version folder.
+``ingested_at``).  A merge keeps, per order id, the row with the greatest
+``ingested_at``; identical arrival times are broken by the raw columns in
+table order as binary text, NULL lowest.  That precedence key is stored with
+each row, so the choice is the same whichever batch a row arrived in, and an
+older row arriving late replaces nothing.
+
+The table is partitioned by ranges of order ids (``id_range``).  A merge
+reads only the ranges its batch touches, merges them with the batch and
+writes them back with dynamic partition overwrite, so its cost follows the
+batch, not the table: new orders land in the newest ranges and corrections
+in recent ones.  Replaying a batch gives the same rows again, and a ledger of
+merged batch ids lets a repeated batch skip the work; a merge interrupted
+before its ledger entry is redone safely.
 """
 
 from __future__ import annotations
@@ -17,82 +21,88 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.window import Window
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillpoint.plans.cleaning import clean_orders
 from tillpoint.schemas import CLEAN_ORDERS, RAW_ORDERS
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
 
-_LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("version", IntegerType(), False)])
+RANGE_WIDTH = 100_000
+"""Order ids per ``id_range`` partition."""
+
+_LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False)])
 
 # Raw columns after the key, in table order, that break ties between rows of the same arrival time.
 _TIE_COLUMNS = [f.name for f in RAW_ORDERS.fields if f.name not in ("order_id", "ingested_at")]
 
+_VALUES = [c for c in CLEAN_ORDERS.fieldNames() if c != "order_id"]
+
 
-def _ledger(spark: SparkSession, table: str) -> DataFrame | None:
+def _merged(spark: SparkSession, table: str, batch_id: str) -> bool:
     try:
-        return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/_ledger")
+        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/_ledger")
     except AnalysisException:
-        return None
+        return False
+    return ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def _state(spark: SparkSession, table: str) -> tuple[int, set[str]]:
-    ledger = _ledger(spark, table)
-    if ledger is None:
-        return 0, set()
-    rows = ledger.agg(F.max("version").alias("v"), F.collect_set("batch_id").alias("ids")).first()
-    return (rows["v"] or 0), set(rows["ids"] or [])
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{table}/data")
+    except AnalysisException:
+        return None
 
 
 def current_orders(spark: SparkSession, table: str) -> DataFrame:
-    """The current cleaned orders: the latest version's rows, without the precedence key."""
-    version, _ = _state(spark, table)
-    if version == 0:
+    """The current cleaned orders, one row per order id."""
+    stored = _stored(spark, table)
+    if stored is None:
         return spark.createDataFrame([], CLEAN_ORDERS)
-    return spark.read.parquet(f"{table}/v={version}").select(*CLEAN_ORDERS.fieldNames())
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_ORDERS.fields])
 
 
-def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str) -> bool:
+def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, range_width: int = RANGE_WIDTH) -> bool:
     """Merge one raw batch into the orders table; False when the batch was merged before."""
     spark = raw_batch.sparkSession
-    version, done = _state(spark, table)
-    if batch_id in done:
+    if _merged(spark, table, batch_id):
         return False
     rank = F.struct(F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS])
     fresh = raw_batch.filter(F.col("order_id").isNotNull()).withColumn("__rank", rank)
-    fresh = _clean_keep_rank(fresh)
-    if version > 0:
-        fresh = fresh.unionByName(spark.read.parquet(f"{table}/v={version}"))
-    values = [c for c in CLEAN_ORDERS.fieldNames() if c != "order_id"]
-    merged = fresh.groupBy("order_id").agg(
-        F.max_by(F.struct(*values, "__rank"), F.col("__rank")).alias("__row")
+    fresh = clean_orders(fresh, carry=("__rank",)).withColumn(
+        "id_range", F.call_function("div", F.col("order_id"), F.lit(range_width))
     )
-    merged = merged.select("order_id", *[F.col(f"__row.{c}").alias(c) for c in values], F.col("__row.__rank").alias("__rank"))
-    merged.write.mode("overwrite").parquet(f"{table}/v={version + 1}")
-    spark.createDataFrame([(batch_id, version + 1)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{table}/_ledger"
+    stored = _stored(spark, table)
+    if stored is not None:
+        touched = [r[0] for r in fresh.select("id_range").distinct().collect()]
+        fresh = fresh.unionByName(stored.filter(F.col("id_range").isin(touched)))
+    # An order id has a handful of rows at most, so a window per id is small and
+    # needs one sort; its (id_range, order_id) order also suits the partitioned write.
+    latest = Window.partitionBy("id_range", "order_id").orderBy(F.col("__rank").desc())
+    merged = fresh.withColumn("__n", F.row_number().over(latest)).filter(F.col("__n") == 1).drop("__n")
+    merged = merged.select("order_id", *_VALUES, "__rank", "id_range")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id_range")
+        .parquet(f"{table}/data")
     )
+    spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/_ledger")
     return True
 
 
-def _clean_keep_rank(raw: DataFrame) -> DataFrame:
-    """Clean a batch and carry its precedence key alongside."""
-    return clean_orders(raw, carry=("__rank",))
-
-
 def upsert_in_arrival_batches(raw: DataFrame, table: str, period: str = "quarter") -> DataFrame:
     """Replay a raw order history into the table, one batch per ``period`` of ``ingested_at``.
 
-    The list of periods is a handful of values; each batch is merged by a
-    distributed job, oldest first, as the batches would have arrived.
+    The list of periods is a handful of values; each batch is merged by
+    distributed jobs, oldest first, as the batches would have arrived.
     """
     spark = raw.sparkSession
     key = F.date_trunc(period, F.col("ingested_at"))
     periods = [r[0] for r in raw.select(key.alias("p")).distinct().orderBy("p").collect()]
     for p in periods:
-        batch = raw.filter(key == F.lit(p))
-        merge_order_batch(batch, table, f"{period}-{p.isoformat()}")
+        merge_order_batch(raw.filter(key == F.lit(p)), table, f"{period}-{p.isoformat()}")
     return current_orders(spark, table)
 
 
