@@ -211,3 +211,50 @@ def test_no_python_udfs_in_plans(spark):
                cleaning.run_clean_customer_orders(spark, root)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_top_rated_tie_break_on_reviews(spark):
+    rows = [(1, "a", "x", Decimal("5.00"), 10), (2, "b", "x", Decimal("5.00"), 30), (3, "c", "x", Decimal("4.00"), 99),
+            (4, "d", None, Decimal("3.00"), None)]
+    a = spark.createDataFrame(rows, "app_id long, app_name string, genres string, rating decimal(4,2), reviews long")
+    assert sorted(r.app_name for r in apps.top_rated_per_genre(a).collect()) == ["a", "b", "d"]
+    assert sorted(r.app_name for r in apps.top_rated_per_genre(a, tie_break="reviews").collect()) == ["b"]
+
+
+def test_strict_cleaning_raises_on_junk(spark):
+    # made-up raw orders for the test
+    ts = dt.datetime(2024, 1, 1)
+    ok = (1, "C", "n", "e", "2024-01-01", "x", "NaN", "cash", "us", "ca", "", ts)
+    junk = (2, "C", "n", "e", "2024-01-01", "x", "abc", "cash", "us", "ca", "", ts)
+    bad_date = (3, "C", "n", "e", "02/30/2024", "x", "1", "cash", "us", "ca", "", ts)
+    assert cleaning.clean_orders(_orders(spark, [ok]), strict=True).count() == 1
+    import pytest
+
+    for row in (junk, bad_date):
+        with pytest.raises(Exception):
+            cleaning.clean_orders(_orders(spark, [row]), strict=True).collect()
+
+
+def test_signup_from_order_date(spark):
+    ts = dt.datetime(2024, 1, 1)
+    row = (1, "C", "n", "e", "2021-03-04", "x", "1", "cash", "us", "ca", "05/06/2019", ts)
+    df = _orders(spark, [row])
+    assert cleaning.clean_orders(df).first().signup_date == dt.date(2019, 5, 6)
+    assert cleaning.clean_orders(df, signup_from="order_date").first().signup_date == dt.date(2021, 3, 4)
+
+
+def test_rfm_recency_direction_and_grain(spark):
+    # made-up invoices: one customer on two dates, two others once
+    rows = [("I1", "A", "F", 30, "c", 1, Decimal("10.00"), "Cash", dt.date(2023, 12, 31), "M"),
+            ("I2", "B", "F", 30, "c", 1, Decimal("10.00"), "Cash", dt.date(2023, 12, 22), "M"),
+            ("I3", "C", "F", 30, "c", 1, Decimal("10.00"), "Cash", dt.date(2023, 9, 23), "M"),
+            ("I4", "C", "F", 30, "c", 1, Decimal("10.00"), "Cash", dt.date(2023, 9, 24), "M")]
+    from tillpoint.schemas import MALL_INVOICES
+
+    inv = spark.createDataFrame(rows, MALL_INVOICES)
+    assert customers.rfm_base(inv).count() == 4
+    assert customers.rfm_base(inv, grain="customer").count() == 3
+    asc = {r.customer_id: r.rfm_recency for r in customers.rfm_tiles(customers.rfm_base(inv, grain="customer"), tie_break=["customer_id"]).collect()}
+    high = {r.customer_id: r.rfm_recency for r in customers.rfm_tiles(customers.rfm_base(inv, grain="customer"), recent_is_high=True, tie_break=["customer_id"]).collect()}
+    assert (asc["A"], asc["B"], asc["C"]) == (1, 2, 3)
+    assert (high["A"], high["B"], high["C"]) == (3, 2, 1)

@@ -82,3 +82,15 @@ def test_add_retype_and_length_check(spark):
     assert check_length(df, "name", 2).count() == 2
     with pytest.raises(Exception):
         check_length(df, "name", 1).collect()
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_grouped_ntile_equals_builtin(spark, parts):
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice(["a", "b", None, "c"]), rnd.randint(0, 3)) for i in range(500)]
+    rows += [(1000 + i, "solo", 1) for i in range(2)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    order = [F.col("v").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    got = dict(global_ntile(df, order, 3, "t", partitions=parts, partition_by=["g"]).select("id", "t").collect())
+    exp = dict(df.withColumn("t", F.ntile(3).over(Window.partitionBy("g").orderBy(*order))).select("id", "t").collect())
+    assert got == exp

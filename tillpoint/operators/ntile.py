@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillpoint.operators.relational import broadcast_if_small
 from tillpoint.session import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -37,11 +38,22 @@ def _partitions_for(df: DataFrame, partitions: int | None) -> int:
     return max(int(conf), 1)
 
 
-def global_positions(df: DataFrame, order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
-    """Add ``__pos`` (zero-based position in ``order_by`` order) and ``__n`` (row count)."""
+def global_positions(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    partitions: int | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``__pos`` (zero-based position in ``order_by`` order) and ``__n`` (row count).
+
+    With ``partition_by``, positions and counts are within each group of those
+    columns: rows are sorted by the group columns first, and each group's
+    start offset is subtracted.
+    """
     shared_dir(df.sparkSession)
     p = _partitions_for(df, partitions)
-    staged = df.repartitionByRange(p, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    full_order = [F.col(c).asc_nulls_last() for c in partition_by] + list(order_by)
+    staged = df.repartitionByRange(p, *full_order).sortWithinPartitions(*full_order).checkpoint(eager=True)
     with_id = staged.withColumn("__mid", F.monotonically_increasing_id())
     numbered = with_id.withColumns(
         {
@@ -58,7 +70,22 @@ def global_positions(df: DataFrame, order_by: Sequence[Column], partitions: int
         F.sum("__cnt").over(Window.partitionBy()).alias("__n"),
     )
     joined = numbered.join(F.broadcast(offsets), "__part", "inner")
-    return joined.withColumn("__pos", F.col("__offset") + F.col("__row")).drop("__part", "__row", "__offset")
+    placed = joined.withColumn("__pos", F.col("__offset") + F.col("__row")).drop("__part", "__row", "__offset")
+    if not partition_by:
+        return placed
+    # Groups are contiguous in the global order: a group starts where the rows of
+    # all earlier groups end.  One row per group, so this is a small aggregate.
+    groups = placed.groupBy(*partition_by).agg(
+        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__group_n")
+    )
+    cond = None
+    for c in partition_by:
+        eq = F.col(c).eqNullSafe(F.col(f"__g_{c}"))
+        cond = eq if cond is None else cond & eq
+    groups = groups.select(*[F.col(c).alias(f"__g_{c}") for c in partition_by], "__start", "__group_n")
+    out = placed.join(broadcast_if_small(groups), cond, "inner")
+    out = out.withColumn("__pos", F.col("__pos") - F.col("__start")).withColumn("__n", F.col("__group_n"))
+    return out.drop("__start", "__group_n", *[f"__g_{c}" for c in partition_by])
 
 
 def tile_of(pos: Column, n: Column, k: int) -> Column:
@@ -77,7 +104,11 @@ def global_ntile(
     k: int,
     name: str,
     partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add column ``name``: ``ntile(k)`` over the whole table in ``order_by`` order."""
-    placed = global_positions(df, order_by, partitions)
+    """Add column ``name``: ``ntile(k)`` in ``order_by`` order over the table or each group.
+
+    Equals ``ntile(k) OVER (PARTITION BY partition_by ORDER BY order_by)``.
+    """
+    placed = global_positions(df, order_by, partitions, partition_by)
     return placed.withColumn(name, tile_of(F.col("__pos"), F.col("__n"), k)).drop("__pos", "__n")

@@ -139,9 +139,16 @@ def with_rating_count(apps: DataFrame) -> DataFrame:
     return apps.withColumn("rating_count", rated.cast("bigint"))
 
 
-def top_rated_per_genre(apps: DataFrame) -> DataFrame:
-    """Every rated listing tied for the best rating of its genre string (NULL genre is a group)."""
-    best = top_per_group(apps.select("genres", "app_name", "rating"), ["genres"], "rating")
+def top_rated_per_genre(apps: DataFrame, tie_break: str | None = None) -> DataFrame:
+    """Every rated listing tied for the best rating of its genre string (NULL genre is a group).
+
+    With ``tie_break`` (for example ``"reviews"``), only the tied listings with
+    the highest value of that column are kept.
+    """
+    cols = ["genres", "app_name", "rating"] + ([tie_break] if tie_break else [])
+    best = top_per_group(apps.select(*cols), ["genres"], "rating")
+    if tie_break:
+        best = top_per_group(best, ["genres"], tie_break)
     return best.select("genres", "app_name", "rating")
 
 

@@ -65,9 +65,19 @@ def payment_clean(c: Column | str = "payment_method") -> Column:
     return canonicalize(trim_lower(c), PAYMENT_SYNONYMS)
 
 
-def amount_clean(c: Column | str = "order_amount") -> Column:
-    """NULL for 'nan' in any case (untrimmed), else parsed money."""
-    return parse_money(null_sentinels(c, ["nan"], ignore_case=True))
+def amount_clean(c: Column | str = "order_amount", strict: bool = False) -> Column:
+    """NULL for 'nan' in any case (untrimmed), else parsed money.
+
+    With ``strict=True`` other non-empty text that does not parse fails the
+    job instead of becoming NULL.
+    """
+    blanked = null_sentinels(c, ["nan"], ignore_case=True)
+    parsed = parse_money(blanked)
+    if not strict:
+        return parsed
+    bad = unreadable_money(blanked)
+    message = F.concat(F.lit("unreadable amount: "), blanked)
+    return F.when(bad, F.raise_error(message).cast("decimal(18,2)")).otherwise(parsed)
 
 
 # ---------------------------------------------------------------- single steps
@@ -149,22 +159,26 @@ def fill_missing_contacts(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the whole pipeline
 
 
-def clean_orders(raw: DataFrame, signup_from: str = "signup_date", carry: tuple[str, ...] = ()) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, signup_from: str = "signup_date", carry: tuple[str, ...] = (), strict: bool = False
+) -> DataFrame:
     """Typed, standardised orders: one row per raw row, none added, dropped or merged.
 
     ``signup_from="order_date"`` copies the cleaned order date into
     ``signup_date`` instead of parsing the sign-up text; ``carry`` names extra
-    input columns passed through unchanged after the cleaned ones.
+    input columns passed through unchanged after the cleaned ones.  With
+    ``strict=True`` an unreadable amount or an impossible date of a known
+    layout fails the job instead of becoming NULL.
     """
-    signup = parse_date_by_shape("order_date" if signup_from == "order_date" else "signup_date")
+    signup = parse_date_by_shape("order_date" if signup_from == "order_date" else "signup_date", strict)
     return raw.select(
         "order_id",
         "customer_id",
         trim_spaces("customer_name").alias("customer_name"),
         fill_missing("email", MISSING).alias("email"),
-        parse_date_by_shape("order_date").alias("order_date"),
+        parse_date_by_shape("order_date", strict).alias("order_date"),
         category_clean().alias("product_category"),
-        amount_clean().alias("order_amount"),
+        amount_clean(strict=strict).alias("order_amount"),
         fill_missing(payment_clean(), MISSING).alias("payment_method"),
         country_clean().alias("country"),
         state_clean().alias("state"),

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.functions import to_money
+from tillpoint.functions import round_half_away, to_money
 from tillpoint.operators import global_ntile
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
@@ -257,3 +257,79 @@ def run_rfm_segmentation(spark: SparkSession, root: str, out_dir: str | None = N
 
 def run_rfm_customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return rfm_customer_segments(_invoices(spark, root))
+
+
+# ---------------------------------------------------------------- cohorts and migration
+
+
+def customer_retention_by_cohort(invoices: DataFrame) -> DataFrame:
+    """Customers by month of first visit, and how many of them buy again each later month.
+
+    Invoices are first reduced to distinct (customer, month) visits, at most
+    one row per customer per month, so a customer with a third of all
+    invoices is no heavier than any other in the later joins.
+    """
+    visits = (
+        invoices.filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+        .select("customer_id", F.trunc("invoice_date", "month").alias("__month"))
+        .distinct()
+    )
+    first = visits.groupBy("customer_id").agg(F.min("__month").alias("__cohort"))
+    since = F.months_between(F.col("__month"), F.col("__cohort")).cast("int")
+    active = visits.join(first, "customer_id").groupBy("__cohort", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    sizes = active.filter(F.col("months_since") == 0).select("__cohort", F.col("customers").alias("cohort_customers"))
+    out = active.join(F.broadcast(sizes), "__cohort")
+    return out.select(
+        F.year("__cohort").alias("cohort_year"),
+        F.month("__cohort").alias("cohort_month"),
+        "months_since",
+        "customers",
+        "cohort_customers",
+        round_half_away(F.col("customers") * F.lit(100), F.col("cohort_customers"), 2).alias("retention_pct"),
+    )
+
+
+def yearly_customer_segments(invoices: DataFrame, k: int = 3) -> DataFrame:
+    """Customer-grain RFM segments computed separately for each invoice year.
+
+    Recency is days from the customer's last invoice of the year to 1 January
+    of the next year, scored high for recent buyers; tiles are within the year.
+    """
+    dated = invoices.filter(F.col("invoice_date").isNotNull()).withColumn("year", F.year("invoice_date"))
+    base = dated.groupBy("year", "customer_id").agg(
+        F.max("invoice_date").alias("__last"),
+        F.sum("quantity").cast("bigint").alias("total_orders"),
+        to_money(F.sum("price")).alias("revenue"),
+    )
+    base = base.withColumn(
+        "last_date_order", F.datediff(F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)), F.col("__last")).cast("int")
+    ).drop("__last")
+    ties = [_asc("customer_id")]
+    out = global_ntile(base, [F.col("last_date_order").desc_nulls_last(), *ties], k, "rfm_recency", partition_by=["year"])
+    out = global_ntile(out, [_asc("total_orders"), *ties], k, "rfm_frequency", partition_by=["year"])
+    out = global_ntile(out, [_asc("revenue"), *ties], k, "rfm_monetary", partition_by=["year"])
+    return out.withColumn("rfm_segment", segment_of(rfm_code()))
+
+
+def rfm_segment_migration(invoices: DataFrame) -> DataFrame:
+    """How many customers move from each segment in one year to each segment the next year."""
+    seg = yearly_customer_segments(invoices).select("year", "customer_id", "rfm_segment")
+    this = seg.alias("a")
+    nxt = seg.alias("b")
+    cond = F.col("a.customer_id").eqNullSafe(F.col("b.customer_id")) & (F.col("b.year") == F.col("a.year") + 1)
+    moves = this.join(nxt, cond, "inner")
+    return moves.groupBy(
+        F.col("a.year").alias("year"),
+        F.col("a.rfm_segment").alias("from_segment"),
+        F.col("b.rfm_segment").alias("to_segment"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def run_customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return customer_retention_by_cohort(_invoices(spark, root))
+
+
+def run_rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return rfm_segment_migration(_invoices(spark, root))

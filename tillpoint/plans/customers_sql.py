@@ -103,3 +103,39 @@ APPROX_DISTINCT_CUSTOMERS_BY_MALL_SQL = """
 SELECT shopping_mall, COUNT(*) AS invoices, COUNT(DISTINCT customer_id) AS approx_customers
 FROM mall_invoices GROUP BY shopping_mall
 """
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = """
+WITH visits AS (
+  SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS m FROM mall_invoices
+  WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+),
+firsts AS (SELECT customer_id, MIN(m) AS cohort FROM visits GROUP BY customer_id),
+active AS (
+  SELECT f.cohort, CAST(date_diff('month', f.cohort, v.m) AS INTEGER) AS months_since, COUNT(*) AS customers
+  FROM visits v JOIN firsts f ON v.customer_id = f.customer_id GROUP BY 1, 2
+)
+SELECT CAST(year(a.cohort) AS INTEGER) AS cohort_year, CAST(month(a.cohort) AS INTEGER) AS cohort_month, a.months_since,
+       a.customers, s.customers AS cohort_customers,
+       CAST(CAST((200 * 100 * a.customers + s.customers) // (2 * s.customers) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS retention_pct
+FROM active a JOIN (SELECT cohort, customers FROM active WHERE months_since = 0) s ON a.cohort = s.cohort
+"""
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH base AS (
+  SELECT CAST(year(invoice_date) AS INTEGER) AS year, customer_id,
+         CAST(make_date(CAST(year(invoice_date) AS INTEGER) + 1, 1, 1) - MAX(invoice_date) AS INTEGER) AS last_date_order,
+         CAST(SUM(quantity) AS BIGINT) AS total_orders, CAST(SUM(price) AS DECIMAL(19,2)) AS revenue
+  FROM mall_invoices WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+),
+tiles AS (
+  SELECT year, customer_id,
+    CAST(NTILE(3) OVER (PARTITION BY year ORDER BY last_date_order DESC NULLS LAST, customer_id ASC NULLS LAST) AS VARCHAR) ||
+    CAST(NTILE(3) OVER (PARTITION BY year ORDER BY total_orders ASC NULLS LAST, customer_id ASC NULLS LAST) AS VARCHAR) ||
+    CAST(NTILE(3) OVER (PARTITION BY year ORDER BY revenue ASC NULLS LAST, customer_id ASC NULLS LAST) AS VARCHAR) AS rfm
+  FROM base
+),
+seg AS (SELECT year, customer_id, {_SEGMENT} AS rfm_segment FROM tiles)
+SELECT a.year, a.rfm_segment AS from_segment, b.rfm_segment AS to_segment, COUNT(*) AS customers
+FROM seg a JOIN seg b ON a.customer_id IS NOT DISTINCT FROM b.customer_id AND b.year = a.year + 1
+GROUP BY 1, 2, 3
+"""

@@ -521,3 +521,71 @@ def approx_top_selling_products(sales: DataFrame, share: float = 0.01) -> DataFr
 
 def run_approx_top_selling_products(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_selling_products(read_raw(spark, root, "toy_sales"))
+
+
+def _known_store_names(stores: DataFrame) -> DataFrame:
+    """One row per non-NULL store id with a name from one of its rows (named rows preferred)."""
+    return (
+        stores.filter(F.col("store_id").isNotNull())
+        .groupBy("store_id")
+        .agg(F.min(F.struct(F.col("store_name").isNull(), "store_name")).alias("__s"))
+        .select("store_id", F.col("__s.store_name").alias("store_name"))
+    )
+
+
+def store_monthly_revenue_share(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each known store's revenue per month and its share of that month's revenue.
+
+    Revenue is summed per store id and month first; the month totals are then
+    a window over those rows partitioned by month, so each window holds one
+    row per store, never the sales themselves.
+    """
+    pairs = _sales_in_known_stores(sales, products, stores, ["product_price"], [])
+    per_store = pairs.groupBy(
+        "store_id", F.year("date_of_transaction").alias("year"), F.month("date_of_transaction").alias("month")
+    ).agg(F.sum(_revenue()).alias("__rev"))
+    month_total = F.sum("__rev").over(Window.partitionBy("year", "month"))
+    shares = per_store.withColumn("__total", month_total)
+    cents = (F.col("__rev") * 100).cast("decimal(38,0)")
+    total_cents = (F.col("__total") * 100).cast("decimal(38,0)")
+    out = shares.select(
+        "store_id", "year", "month",
+        to_money("__rev").alias("revenue"),
+        round_half_away(cents * F.lit(100), total_cents, 2).alias("pct_of_month"),
+    )
+    return lookup_join(out, _known_store_names(stores), "store_id").select(
+        "store_id", "store_name", "year", "month", "revenue", "pct_of_month"
+    )
+
+
+def stock_cover_days(sales: DataFrame, inventory: DataFrame, window_days: int = 28) -> DataFrame:
+    """Days of stock left per store and product at the recent daily sales rate.
+
+    The rate is the units sold in the last ``window_days`` days of sales data
+    (ending at the latest transaction date) divided by ``window_days``; cover
+    is stock over that rate, rounded half away from zero to one place, NULL
+    when nothing sold.  Both sides are aggregated to one row per pair before
+    they meet, so the join never sees a hot key's raw rows.
+    """
+    latest = sales.agg(F.max("date_of_transaction")).scalar()
+    recent = sales.filter(F.col("date_of_transaction") > F.date_sub(latest, window_days))
+    sold = recent.groupBy("store_id", "product_id").agg(F.sum("units_sold").cast("bigint").alias("units_recent"))
+    stock = inventory.groupBy("store_id", "product_id").agg(F.sum("stock_on_hand").cast("bigint").alias("stock"))
+    keys = F.col("s.store_id").eqNullSafe(F.col("u.store_id")) & F.col("s.product_id").eqNullSafe(F.col("u.product_id"))
+    joined = stock.alias("s").join(sold.alias("u"), keys, "left")
+    cover = F.when(
+        F.col("units_recent") > 0,
+        round_half_away(F.col("stock") * F.lit(window_days) * F.lit(10), F.col("units_recent") * F.lit(10), 1, "decimal(38,1)"),
+    )
+    return joined.select(
+        F.col("s.store_id").alias("store_id"), F.col("s.product_id").alias("product_id"),
+        "stock", F.coalesce("units_recent", F.lit(0)).alias("units_recent"), cover.alias("cover_days"),
+    )
+
+
+def run_store_monthly_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return store_monthly_revenue_share(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
+
+
+def run_stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    return stock_cover_days(*_tables(spark, root, "toy_sales", "toy_inventory"))

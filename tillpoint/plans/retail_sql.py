@@ -213,3 +213,32 @@ APPROX_TOP_SELLING_PRODUCTS_SQL = """
 WITH p AS (SELECT product_id, CAST(SUM(units_sold) AS BIGINT) AS approx_units FROM toy_sales GROUP BY product_id)
 SELECT product_id, approx_units FROM p WHERE approx_units > (SELECT SUM(approx_units) FROM p) * 0.01
 """
+
+STORE_MONTHLY_REVENUE_SHARE_SQL = f"""
+WITH per AS (
+  SELECT s.store_id, CAST(year(s.date_of_transaction) AS INTEGER) AS year, CAST(month(s.date_of_transaction) AS INTEGER) AS month,
+         SUM(p.product_price * s.units_sold) AS r
+  FROM toy_sales s JOIN {_P} p ON s.product_id = p.product_id JOIN toy_stores st ON s.store_id = st.store_id
+  GROUP BY 1, 2, 3
+),
+tot AS (SELECT *, SUM(r) OVER (PARTITION BY year, month) AS t FROM per),
+names AS (
+  SELECT store_id, min(struct_pack(a := store_name IS NULL, n := store_name)).n AS store_name
+  FROM toy_stores WHERE store_id IS NOT NULL GROUP BY store_id
+)
+SELECT tot.store_id, names.store_name, year, month, CAST(r AS DECIMAL(19,2)) AS revenue,
+       {round_half_away('r * 10000', 't * 100')} AS pct_of_month
+FROM tot JOIN names ON tot.store_id = names.store_id
+"""
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH latest AS (SELECT MAX(date_of_transaction) AS d FROM toy_sales),
+sold AS (
+  SELECT store_id, product_id, CAST(SUM(units_sold) AS BIGINT) AS units_recent FROM toy_sales, latest
+  WHERE date_of_transaction > latest.d - INTERVAL 28 DAY GROUP BY 1, 2
+),
+stock AS (SELECT store_id, product_id, CAST(SUM(stock_on_hand) AS BIGINT) AS stock FROM toy_inventory GROUP BY 1, 2)
+SELECT s.store_id, s.product_id, s.stock, COALESCE(u.units_recent, 0) AS units_recent,
+       CASE WHEN u.units_recent > 0 THEN {round_half_away('s.stock * 28 * 10', 'u.units_recent * 10', 1, 'DECIMAL(38,1)')} END AS cover_days
+FROM stock s LEFT JOIN sold u ON s.store_id IS NOT DISTINCT FROM u.store_id AND s.product_id IS NOT DISTINCT FROM u.product_id
+"""
