@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillpoint.plans.cleaning import clean_orders
@@ -77,11 +76,13 @@ def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, range_wid
     if stored is not None:
         touched = [r[0] for r in fresh.select("id_range").distinct().collect()]
         fresh = fresh.unionByName(stored.filter(F.col("id_range").isin(touched)))
-    # An order id has a handful of rows at most, so a window per id is small and
-    # needs one sort; its (id_range, order_id) order also suits the partitioned write.
-    latest = Window.partitionBy("id_range", "order_id").orderBy(F.col("__rank").desc())
-    merged = fresh.withColumn("__n", F.row_number().over(latest)).filter(F.col("__n") == 1).drop("__n")
-    merged = merged.select("order_id", *_VALUES, "__rank", "id_range")
+    # The latest row per id is a max over (rank, values) structs, aggregated partially
+    # before the shuffle, so an id corrected many times is reduced inside each task.
+    best = F.max(F.struct(F.col("__rank"), *[F.col(c) for c in _VALUES])).alias("__best")
+    merged = fresh.groupBy("id_range", "order_id").agg(best)
+    merged = merged.select(
+        "order_id", *[F.col(f"__best.{c}").alias(c) for c in _VALUES], F.col("__best.__rank").alias("__rank"), "id_range"
+    )
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
