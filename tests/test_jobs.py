@@ -258,3 +258,26 @@ def test_rfm_recency_direction_and_grain(spark):
     high = {r.customer_id: r.rfm_recency for r in customers.rfm_tiles(customers.rfm_base(inv, grain="customer"), recent_is_high=True, tie_break=["customer_id"]).collect()}
     assert (asc["A"], asc["B"], asc["C"]) == (1, 2, 3)
     assert (high["A"], high["B"], high["C"]) == (3, 2, 1)
+
+
+def test_update_recency_reads_month_names_and_keeps_unreadable(spark):
+    from tillpoint.schemas import APP_LISTINGS
+
+    def listing(app_id, category, month, year, rating):
+        return (app_id, "a", category, rating, 0, 0, "Free", Decimal("0"), "Everyone", "Tools", None, month, year)
+
+    rows = [
+        listing(1, "TOOLS", " june ", "2020", Decimal("4.00")),
+        listing(2, "TOOLS", "JUNE", "2020", Decimal("3.00")),
+        listing(3, "TOOLS", "Juneteenth", "2020", None),
+        listing(4, "TOOLS", None, "twenty", Decimal("5.00")),
+        listing(5, None, "May", "2019", Decimal("2.50")),
+    ]
+    out = apps.app_update_recency(spark.createDataFrame(rows, APP_LISTINGS))
+    got = {(r.category, r.update_year, r.update_month): (r.listings, r.average_rating, r.pct_of_category) for r in out.collect()}
+    assert got == {
+        ("TOOLS", 2020, 6): (2, Decimal("3.50"), Decimal("50.00")),
+        ("TOOLS", 2020, None): (1, None, Decimal("25.00")),
+        ("TOOLS", None, None): (1, Decimal("5.00"), Decimal("25.00")),
+        (None, 2019, 5): (1, Decimal("2.50"), Decimal("100.00")),
+    }

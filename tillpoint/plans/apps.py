@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tillpoint.functions import rounded_mean
+from tillpoint.functions import round_half_away, rounded_mean
 from tillpoint.operators import top_k, top_per_group
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
@@ -19,6 +20,12 @@ from tillpoint.sources import read_raw
 NAME_LIMIT = 255
 """Longest allowed app name, in Unicode code points."""
 
+# English month names as the catalogue stores them, January first.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+
 
 def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
@@ -228,6 +235,34 @@ def run_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return rating_summary(_apps(spark, root))
 
 
+def update_month_number(c: Column | str) -> Column:
+    """Month number 1-12 of an English month name (spaces and case ignored); NULL otherwise."""
+    c = F.col(c) if isinstance(c, str) else c
+    pairs = [x for i, name in enumerate(MONTH_NAMES, 1) for x in (F.lit(name.lower()), F.lit(i))]
+    return F.try_element_at(F.create_map(*pairs), F.lower(F.trim(c)))
+
+
+def app_update_recency(apps: DataFrame) -> DataFrame:
+    """Listings per category by the year and month of their last update, to find stale corners.
+
+    ``update_year`` is read as an integer and ``update_month`` as a month
+    name; unreadable values form their own NULL group.  Each row also gives
+    its share of the category's listings.  Listings are counted per
+    (category, year, month) first, so the category totals are a window over
+    those few rows per category, never over the listings themselves.
+    """
+    counted = apps.groupBy(
+        "category",
+        F.expr("try_cast(trim(update_year) AS INT)").alias("update_year"),
+        update_month_number("update_month").alias("update_month"),
+    ).agg(F.count(F.lit(1)).alias("listings"), rounded_mean("rating", 2).alias("average_rating"))
+    in_category = F.sum("listings").over(Window.partitionBy("category"))
+    return counted.select(
+        "category", "update_year", "update_month", "listings", "average_rating",
+        round_half_away(F.col("listings") * F.lit(100), in_category, 2).alias("pct_of_category"),
+    )
+
+
 def run_rating_per_install(spark: SparkSession, root: str) -> DataFrame:
     return rating_per_install(_apps(spark, root))
 
@@ -270,3 +305,7 @@ def run_catalogue_category_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ingest_app_listings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return ingest_app_listings(_apps(spark, root), out_dir or run_dir(spark, "ingest_app_listings"))
+
+
+def run_app_update_recency(spark: SparkSession, root: str) -> DataFrame:
+    return app_update_recency(_apps(spark, root))

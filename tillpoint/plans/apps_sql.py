@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the app catalogue reports."""
 
-from tillpoint.plans.sqlparts import rounded_mean
+from tillpoint.plans.apps import MONTH_NAMES
+from tillpoint.plans.sqlparts import round_half_away, rounded_mean
 
 _COLS = (
     "app_id, app_name, category, rating, reviews, installs, app_type, price, content_rating, genres, "
@@ -95,3 +96,18 @@ FROM app_listings GROUP BY category
 INGEST_APP_LISTINGS_SQL = f"""
 SELECT {_COLS} FROM app_listings WHERE app_name IS NULL OR length(app_name) <= 255
 """
+
+_MONTH = "CASE lower(trim(update_month)) " + " ".join(
+    f"WHEN '{name.lower()}' THEN {i}" for i, name in enumerate(MONTH_NAMES, 1)
+) + " END"
+
+APP_UPDATE_RECENCY_SQL = f"""
+WITH counted AS (
+  SELECT category, TRY_CAST(trim(update_year) AS INTEGER) AS update_year, {_MONTH} AS update_month,
+         COUNT(*) AS listings, {rounded_mean('rating', 2)} AS average_rating
+  FROM app_listings GROUP BY ALL
+)
+SELECT category, update_year, update_month, listings, average_rating,
+       {round_half_away('listings * 100', 'SUM(listings) OVER (PARTITION BY category)')} AS pct_of_category
+FROM counted
+"""
