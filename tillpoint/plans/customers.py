@@ -18,6 +18,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillpoint.functions import round_half_away, to_money
 from tillpoint.operators import global_ntile
@@ -265,22 +266,24 @@ def run_rfm_customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def customer_retention_by_cohort(invoices: DataFrame) -> DataFrame:
     """Customers by month of first visit, and how many of them buy again each later month.
 
-    Invoices are first reduced to distinct (customer, month) visits, at most
-    one row per customer per month, so a customer with a third of all
-    invoices is no heavier than any other in the later joins.
+    One scan and one shuffle by customer: each customer's set of active
+    months is built with partial aggregation, so a customer with a third of
+    all invoices ships one small set per task, and the set is bounded by the
+    months of history, not by the invoices.  Exploding the sets gives (cohort,
+    months since) pairs that are counted with a second partial aggregate;
+    the cohort sizes are the month-0 counts, found by a window over the few
+    rows of each cohort.
     """
-    visits = (
+    months = (
         invoices.filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-        .select("customer_id", F.trunc("invoice_date", "month").alias("__month"))
-        .distinct()
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.trunc("invoice_date", "month")).alias("__months"))
     )
-    first = visits.groupBy("customer_id").agg(F.min("__month").alias("__cohort"))
+    cohorts = months.select(F.array_min("__months").alias("__cohort"), F.explode("__months").alias("__month"))
     since = F.months_between(F.col("__month"), F.col("__cohort")).cast("int")
-    active = visits.join(first, "customer_id").groupBy("__cohort", since.alias("months_since")).agg(
-        F.count(F.lit(1)).alias("customers")
-    )
-    sizes = active.filter(F.col("months_since") == 0).select("__cohort", F.col("customers").alias("cohort_customers"))
-    out = active.join(F.broadcast(sizes), "__cohort")
+    active = cohorts.groupBy("__cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("__cohort"))
+    out = active.withColumn("cohort_customers", size)
     return out.select(
         F.year("__cohort").alias("cohort_year"),
         F.month("__cohort").alias("cohort_month"),
