@@ -317,17 +317,22 @@ def yearly_customer_segments(invoices: DataFrame, k: int = 3) -> DataFrame:
 
 
 def rfm_segment_migration(invoices: DataFrame) -> DataFrame:
-    """How many customers move from each segment in one year to each segment the next year."""
+    """How many customers move from each segment in one year to each segment the next year.
+
+    A customer has one row per active year, so ``lead`` over a customer's
+    years reads the following year's segment from a window of a few rows;
+    only pairs of consecutive years count.
+    """
     seg = yearly_customer_segments(invoices).select("year", "customer_id", "rfm_segment")
-    this = seg.alias("a")
-    nxt = seg.alias("b")
-    cond = F.col("a.customer_id").eqNullSafe(F.col("b.customer_id")) & (F.col("b.year") == F.col("a.year") + 1)
-    moves = this.join(nxt, cond, "inner")
-    return moves.groupBy(
-        F.col("a.year").alias("year"),
-        F.col("a.rfm_segment").alias("from_segment"),
-        F.col("b.rfm_segment").alias("to_segment"),
-    ).agg(F.count(F.lit(1)).alias("customers"))
+    by_customer = Window.partitionBy("customer_id").orderBy("year")
+    paired = seg.select(
+        "year",
+        F.col("rfm_segment").alias("from_segment"),
+        F.lead("year").over(by_customer).alias("__next_year"),
+        F.lead("rfm_segment").over(by_customer).alias("to_segment"),
+    )
+    moves = paired.filter(F.col("__next_year") == F.col("year") + 1)
+    return moves.groupBy("year", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def run_customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
