@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillpoint.plans.cleaning import clean_orders
 from tillpoint.schemas import CLEAN_ORDERS, RAW_ORDERS
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
+from tillpoint.sources.tables import ensure_table
 
 RANGE_WIDTH = 100_000
 """Order ids per ``id_range`` partition."""
@@ -38,33 +39,49 @@ _TIE_COLUMNS = [f.name for f in RAW_ORDERS.fields if f.name not in ("order_id",
 
 _VALUES = [c for c in CLEAN_ORDERS.fieldNames() if c != "order_id"]
 
+_RAW_TYPES = {f.name: f.dataType for f in RAW_ORDERS.fields}
+
+# Stored rows: the cleaned columns, the precedence key and the range partition column.
+_STORED_SCHEMA = StructType(
+    [
+        *CLEAN_ORDERS.fields,
+        StructField(
+            "__rank",
+            StructType([StructField(c, _RAW_TYPES[c]) for c in ["ingested_at", *_TIE_COLUMNS]]),
+        ),
+        StructField("id_range", LongType()),
+    ]
+)
+
+
+def _open(spark: SparkSession, table: str) -> None:
+    # Create both folders on first use, so the reads below never meet a missing path.
+    ensure_table(spark, f"{table}/_ledger", _LEDGER_SCHEMA)
+    ensure_table(spark, f"{table}/data", _STORED_SCHEMA, partition_by=["id_range"])
+
 
 def _merged(spark: SparkSession, table: str, batch_id: str) -> bool:
-    try:
-        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/_ledger")
-    except AnalysisException:
-        return False
+    ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/_ledger")
     return ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def _stored(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/data")
-    except AnalysisException:
-        return None
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(_STORED_SCHEMA).parquet(f"{table}/data")
 
 
 def current_orders(spark: SparkSession, table: str) -> DataFrame:
-    """The current cleaned orders, one row per order id."""
-    stored = _stored(spark, table)
-    if stored is None:
+    """The current cleaned orders, one row per order id (none for a table never merged into)."""
+    try:
+        stored = _stored(spark, table)
+    except AnalysisException:
         return spark.createDataFrame([], CLEAN_ORDERS)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_ORDERS.fields])
+    return stored.select(*CLEAN_ORDERS.fieldNames())
 
 
 def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, range_width: int = RANGE_WIDTH) -> bool:
     """Merge one raw batch into the orders table; False when the batch was merged before."""
     spark = raw_batch.sparkSession
+    _open(spark, table)
     if _merged(spark, table, batch_id):
         return False
     rank = F.struct(F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS])
@@ -72,10 +89,10 @@ def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, range_wid
     fresh = clean_orders(fresh, carry=("__rank",)).withColumn(
         "id_range", F.call_function("div", F.col("order_id"), F.lit(range_width))
     )
-    stored = _stored(spark, table)
-    if stored is not None:
-        touched = [r[0] for r in fresh.select("id_range").distinct().collect()]
-        fresh = fresh.unionByName(stored.filter(F.col("id_range").isin(touched)))
+    # The ranges a batch touches grow with the batch, not the table; listing them
+    # lets the scan of the stored table prune every other partition.
+    touched = [r[0] for r in fresh.select("id_range").distinct().collect()]
+    fresh = fresh.unionByName(_stored(spark, table).filter(F.col("id_range").isin(touched)))
     # The latest row per id is a max over (rank, values) structs, aggregated partially
     # before the shuffle, so an id corrected many times is reduced inside each task.
     best = F.max(F.struct(F.col("__rank"), *[F.col(c) for c in _VALUES])).alias("__best")

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tillpoint.functions.money import parse_money
 from tillpoint.operators.relational import broadcast_if_small
+from tillpoint.sources.tables import ensure_table
 
 LEDGER = "_batches"
 REPORTS = "_reports"
@@ -80,6 +81,7 @@ def append_batch_once(
     """
     spark = df.sparkSession
     batch_id = batch_id or batch_fingerprint(df)
+    ensure_table(spark, f"{table}/{LEDGER}", _LEDGER_SCHEMA)
     if batch_loaded(spark, table, batch_id):
         return False, {}
     out = df.withColumns(_named(partition_by))

@@ -7,6 +7,8 @@ reach the Parquet scan and a drifted file fails instead of changing types.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,3 +28,13 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Give a DataFrame exactly the declared columns and types, in declared order."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Create the Parquet table at ``path`` empty when it does not exist yet.
+
+    Appending no rows leaves an existing table as it is and otherwise writes
+    just the folder (unpartitioned, one empty file that carries the schema),
+    so later reads of ``path`` with ``schema`` never meet a missing folder.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
