@@ -281,3 +281,66 @@ def test_update_recency_reads_month_names_and_keeps_unreadable(spark):
         ("TOOLS", None, None): (1, Decimal("5.00"), Decimal("25.00")),
         (None, 2019, 5): (1, Decimal("2.50"), Decimal("100.00")),
     }
+
+
+def test_sell_through_merges_spellings_and_counts_listed_ids(spark):
+    from tillpoint.schemas import TOY_INVENTORY, TOY_PRODUCTS, TOY_SALES
+
+    products = spark.createDataFrame(
+        [
+            (1, "Kite", "Outdoor Play", "$1.00 ", "$2.00 "),
+            (2, "Ball", "outdoor play ", "1.00", "2.00"),
+            (3, "Puzzle", "Learning", "1.00", "2.00"),
+            (3, "Puzzle", "Learning", "1.00", "2.00"),
+            (4, "Mystery", None, "1.00", "2.00"),
+            (5, "Shelf warmer", "Board Games", "1.00", "2.00"),
+            (6, "Never stocked", "Dolls", "1.00", "2.00"),
+        ],
+        TOY_PRODUCTS,
+    )
+    day = dt.date(2024, 1, 1)
+    sales = spark.createDataFrame(
+        [
+            (1, day, 1, 1, 3, None),
+            (2, day, 1, 2, 1, None),
+            (3, day, 1, 3, 2, None),
+            (4, day, 1, 4, None, None),
+            (5, day, 1, 99, 50, None),
+            (6, day, 1, None, 7, None),
+        ],
+        TOY_SALES,
+    )
+    inventory = spark.createDataFrame(
+        [(1, 1, 4), (1, 2, None), (1, 3, 2), (1, 4, 5), (1, 5, 10), (1, 6, 0), (1, 99, 1)], TOY_INVENTORY
+    )
+    rows = {r.product_category: r for r in retail.sell_through_by_category(sales, inventory, products).collect()}
+    assert set(rows) == {"Outdoor Play", "Learning", None, "Board Games", "Dolls"}
+    assert (rows["Outdoor Play"].units_sold, rows["Outdoor Play"].stock) == (4, 4)
+    assert rows["Outdoor Play"].sell_through_pct == Decimal("50.00")
+    # Product 3 is listed twice, so its sales and stock both count twice.
+    assert (rows["Learning"].units_sold, rows["Learning"].stock) == (4, 4)
+    assert (rows[None].units_sold, rows[None].stock, rows[None].sell_through_pct) == (0, 5, Decimal("0.00"))
+    assert rows["Board Games"].sell_through_pct == Decimal("0.00")
+    assert (rows["Dolls"].units_sold, rows["Dolls"].stock, rows["Dolls"].sell_through_pct) == (0, 0, None)
+
+
+def test_weekday_revenue_names_iso_days_and_keeps_unknown_dates(spark):
+    from tillpoint.schemas import TOY_PRODUCTS, TOY_SALES, TOY_STORES
+
+    products = spark.createDataFrame([(1, "Kite", "Outdoor Play", "1.00", "$2.50 ")], TOY_PRODUCTS)
+    stores = spark.createDataFrame([(1, "Kiddo Kingdom A 1", "A", "Mall", None)], TOY_STORES)
+    sales = spark.createDataFrame(
+        [
+            (1, dt.date(2024, 1, 1), 1, 1, 2, None),
+            (2, dt.date(2024, 1, 7), 1, 1, 1, None),
+            (3, None, 1, 1, 1, None),
+            (4, dt.date(2024, 1, 7), 2, 1, 9, None),
+        ],
+        TOY_SALES,
+    )
+    got = [tuple(r) for r in retail.weekday_revenue_by_location(sales, products, stores).collect()]
+    assert got == [
+        ("Mall", 1, "Monday", 2, Decimal("5.00"), Decimal("50.00")),
+        ("Mall", 7, "Sunday", 1, Decimal("2.50"), Decimal("25.00")),
+        ("Mall", None, None, 1, Decimal("2.50"), Decimal("25.00")),
+    ]

@@ -31,7 +31,8 @@ ORDERED = {
     "top_store_category_revenue", "top_inventory_cost", "store_inventory_share", "top_products_by_profit",
     "top_products_by_revenue", "category_averages", "apps_per_category", "apps_per_genre", "top_categories",
     "bottom_categories", "low_rated_genres", "spend_by_mall", "spend_by_gender", "spend_by_category",
-    "spend_by_year_gender", "spend_by_year", "distinct_order_dates",
+    "spend_by_year_gender", "spend_by_year", "distinct_order_dates", "weekday_revenue_by_location",
+    "sell_through_by_category",
 }
 
 # Estimates checked against exact answers elsewhere, not against SQL.

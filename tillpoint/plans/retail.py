@@ -583,6 +583,79 @@ def stock_cover_days(sales: DataFrame, inventory: DataFrame, window_days: int =
     )
 
 
+WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+"""English day names in ISO order, Monday being day 1."""
+
+
+def weekday_revenue_by_location(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue and units per store location type and ISO weekday, with the day's share of the location.
+
+    Sales with a known product and store are summed per location and weekday
+    during the scan (partial aggregation), so a busy store or product adds no
+    shuffle volume; the location totals are then a window over at most eight
+    rows per location (seven days and unknown dates).
+    """
+    pairs = _sales_in_known_stores(sales, products, stores, ["product_price"], ["store_location"])
+    per_day = pairs.groupBy(
+        "store_location", (F.weekday("date_of_transaction") + 1).alias("weekday")
+    ).agg(F.sum(_revenue()).alias("__rev"), F.sum("units_sold").cast("bigint").alias("units"))
+    per_day = per_day.withColumn("__total", F.sum("__rev").over(Window.partitionBy("store_location")))
+    cents = (F.col("__rev") * 100).cast("decimal(38,0)")
+    total_cents = (F.col("__total") * 100).cast("decimal(38,0)")
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    out = per_day.select(
+        "store_location",
+        "weekday",
+        F.when(F.col("weekday").isNotNull(), F.element_at(names, F.col("weekday"))).alias("weekday_name"),
+        "units",
+        to_money("__rev").alias("revenue"),
+        round_half_away(cents * F.lit(100), total_cents, 2).alias("pct_of_location"),
+    )
+    return out.orderBy(_asc("store_location"), _asc("weekday"))
+
+
+def tidy_categories(products: DataFrame) -> DataFrame:
+    """Product ids with one spelling per category: case and padding variants merge.
+
+    Spellings that agree once trimmed and lower-cased are one category, shown
+    as the smallest trimmed spelling (capitalised forms sort first).  The
+    window runs over the product dimension only.
+    """
+    trimmed = F.trim(F.col("product_category"))
+    label = F.min(trimmed).over(Window.partitionBy(F.lower(trimmed)))
+    return products.select("product_id", label.alias("product_category"))
+
+
+def sell_through_by_category(sales: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold against stock on hand per category: the percentage of goods that has sold.
+
+    ``sell_through_pct`` is units sold / (units sold + stock on hand) x 100,
+    rounded half away from zero to two places, NULL when both are zero; a
+    category with neither sales nor stock rows is not listed.  All stores
+    count, as inventory and sales both cover unknown stores.  Sales and
+    stock are reduced to one row per product id before anything is joined,
+    so the joins and the final grouping see catalogue-sized inputs only.
+    """
+    sold = sales.groupBy("product_id").agg(F.sum("units_sold").cast("bigint").alias("__units"))
+    stock = inventory.groupBy("product_id").agg(F.sum("stock_on_hand").cast("bigint").alias("__stock"))
+    per_product = sold.join(stock, "product_id", "full")
+    labelled = lookup_join(per_product, tidy_categories(products), "product_id")
+    out = labelled.groupBy("product_category").agg(
+        F.coalesce(F.sum("__units"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum("__stock"), F.lit(0)).cast("bigint").alias("stock"),
+    )
+    pct = round_half_away(F.col("units_sold") * F.lit(100), F.col("units_sold") + F.col("stock"), 2)
+    return out.withColumn("sell_through_pct", pct).orderBy(_desc("sell_through_pct"), _asc("product_category"))
+
+
+def run_weekday_revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return weekday_revenue_by_location(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
+
+
+def run_sell_through_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sell_through_by_category(*_tables(spark, root, "toy_sales", "toy_inventory", "toy_products"))
+
+
 def run_store_monthly_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return store_monthly_revenue_share(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
 

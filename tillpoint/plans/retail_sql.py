@@ -242,3 +242,41 @@ SELECT s.store_id, s.product_id, s.stock, COALESCE(u.units_recent, 0) AS units_r
        CASE WHEN u.units_recent > 0 THEN {round_half_away('s.stock * 28 * 10', 'u.units_recent * 10', 1, 'DECIMAL(38,1)')} END AS cover_days
 FROM stock s LEFT JOIN sold u ON s.store_id IS NOT DISTINCT FROM u.store_id AND s.product_id IS NOT DISTINCT FROM u.product_id
 """
+
+WEEKDAY_REVENUE_BY_LOCATION_SQL = f"""
+WITH per AS (
+  SELECT st.store_location, CAST(isodow(s.date_of_transaction) AS INTEGER) AS weekday,
+         SUM(p.product_price * s.units_sold) AS r, CAST(SUM(s.units_sold) AS BIGINT) AS units
+  FROM toy_sales s JOIN {_P} p ON s.product_id = p.product_id JOIN toy_stores st ON s.store_id = st.store_id
+  GROUP BY 1, 2
+),
+tot AS (SELECT *, SUM(r) OVER (PARTITION BY store_location) AS t FROM per)
+SELECT store_location, weekday,
+       ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][weekday] AS weekday_name,
+       units, CAST(r AS DECIMAL(19,2)) AS revenue, {round_half_away('r * 10000', 't * 100')} AS pct_of_location
+FROM tot
+ORDER BY store_location ASC NULLS LAST, weekday ASC NULLS LAST
+"""
+
+SELL_THROUGH_BY_CATEGORY_SQL = f"""
+WITH labels AS (
+  SELECT product_id, MIN(trim(product_category)) OVER (PARTITION BY lower(trim(product_category))) AS product_category
+  FROM toy_products
+),
+sold AS (SELECT product_id, SUM(units_sold) AS u FROM toy_sales GROUP BY 1),
+stock AS (SELECT product_id, SUM(stock_on_hand) AS k FROM toy_inventory GROUP BY 1),
+per AS (
+  SELECT COALESCE(sold.product_id, stock.product_id) AS product_id, sold.u, stock.k
+  FROM sold FULL JOIN stock ON sold.product_id = stock.product_id
+),
+cat AS (
+  SELECT l.product_category, CAST(COALESCE(SUM(per.u), 0) AS BIGINT) AS units_sold,
+         CAST(COALESCE(SUM(per.k), 0) AS BIGINT) AS stock
+  FROM per JOIN labels l ON per.product_id = l.product_id
+  GROUP BY 1
+)
+SELECT product_category, units_sold, stock,
+       {round_half_away('units_sold * 100', 'units_sold + stock')} AS sell_through_pct
+FROM cat
+ORDER BY sell_through_pct DESC NULLS FIRST, product_category ASC NULLS LAST
+"""
