@@ -344,3 +344,24 @@ def test_weekday_revenue_names_iso_days_and_keeps_unknown_dates(spark):
         ("Mall", 7, "Sunday", 1, Decimal("2.50"), Decimal("25.00")),
         ("Mall", None, None, 1, Decimal("2.50"), Decimal("25.00")),
     ]
+
+
+def test_order_corrections_skip_repeats_and_use_first_arrival_month(spark):
+    t = dt.datetime
+    base = ("C1", "Ann", "a@example.com", "2024-01-05", "Books", "10", "Cash", "US", "NY", "2023-01-01")
+    rows = [
+        (1, *base, t(2024, 1, 31, 12)),
+        (1, *base[:5], "12", *base[6:], t(2024, 2, 1, 0)),
+        (2, *base, t(2024, 1, 10)),
+        (2, *base, t(2024, 1, 10)),
+        (3, *base, None),
+        (None, *base, t(2024, 2, 2)),
+        (None, *base, t(2024, 2, 4, 6)),
+    ]
+    raw = spark.createDataFrame(rows, RAW_ORDERS)
+    got = [tuple(r) for r in orders_table.order_corrections_report(raw).collect()]
+    assert got == [
+        (2024, 1, 2, 1, Decimal("50.00"), Decimal("12.00"), 0),
+        (2024, 2, 1, 1, Decimal("100.00"), Decimal("54.00"), 2),
+        (None, None, 1, 0, Decimal("0.00"), None, None),
+    ]

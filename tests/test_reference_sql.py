@@ -32,7 +32,7 @@ ORDERED = {
     "top_products_by_revenue", "category_averages", "apps_per_category", "apps_per_genre", "top_categories",
     "bottom_categories", "low_rated_genres", "spend_by_mall", "spend_by_gender", "spend_by_category",
     "spend_by_year_gender", "spend_by_year", "distinct_order_dates", "weekday_revenue_by_location",
-    "sell_through_by_category",
+    "sell_through_by_category", "order_corrections_report",
 }
 
 # Estimates checked against exact answers elsewhere, not against SQL.

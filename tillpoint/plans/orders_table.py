@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tillpoint.functions import round_half_away
 from tillpoint.plans.cleaning import clean_orders
 from tillpoint.schemas import CLEAN_ORDERS, RAW_ORDERS
 from tillpoint.session import run_dir
@@ -127,3 +128,47 @@ def upsert_in_arrival_batches(raw: DataFrame, table: str, period: str = "quarter
 def run_upsert_clean_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     table = table or f"{run_dir(spark, 'upsert_clean_orders')}/orders"
     return upsert_in_arrival_batches(read_raw(spark, root, "raw_orders"), table)
+
+
+def order_corrections_report(raw: DataFrame) -> DataFrame:
+    """Per month of first arrival: orders, how many were corrected later, and how late.
+
+    An order is corrected when its id arrives again with a later
+    ``ingested_at``; exact repeats (same arrival time) are not corrections.
+    Each id is reduced to its first and last arrival and its number of
+    distinct arrival times; the distinct count is planned as a partial
+    aggregate on (id, arrival), so repeats collapse before the shuffle and a
+    hot id costs one row per task.  ``avg_correction_hours`` is the mean time
+    from first to last arrival over corrected orders, rounded half away from
+    zero to two places; ``max_correction_days`` is the longest in whole days.
+    NULL order ids form one order; arrivals with a NULL time count for nothing.
+    """
+    per_order = raw.groupBy("order_id").agg(
+        F.min("ingested_at").alias("__first"),
+        F.max("ingested_at").alias("__last"),
+        F.countDistinct("ingested_at").alias("__arrivals"),
+    )
+    corrected = F.col("__arrivals") > 1
+    delay_us = F.timestamp_diff("MICROSECOND", F.col("__first"), F.col("__last"))
+    by_month = per_order.groupBy(
+        F.year("__first").alias("year"), F.month("__first").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(corrected, F.lit(1))).alias("corrected_orders"),
+        F.sum(F.when(corrected, delay_us)).alias("__delay_us"),
+        F.max(F.when(corrected, F.floor(delay_us / F.lit(86_400_000_000)))).cast("int").alias("max_correction_days"),
+    )
+    hours = round_half_away(F.col("__delay_us"), F.col("corrected_orders") * F.lit(3_600_000_000), 2)
+    return by_month.select(
+        "year",
+        "month",
+        "orders",
+        "corrected_orders",
+        round_half_away(F.col("corrected_orders") * F.lit(100), F.col("orders"), 2).alias("pct_corrected"),
+        hours.alias("avg_correction_hours"),
+        "max_correction_days",
+    ).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
+
+
+def run_order_corrections_report(spark: SparkSession, root: str) -> DataFrame:
+    return order_corrections_report(read_raw(spark, root, "raw_orders"))

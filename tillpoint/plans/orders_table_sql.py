@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the merged orders table: the latest row per order id, cleaned."""
 
 from tillpoint.plans.cleaning_sql import CLEANED_COLUMNS
+from tillpoint.plans.sqlparts import round_half_away
 
 UPSERT_CLEAN_ORDERS_SQL = f"""
 WITH ranked AS (
@@ -14,3 +15,23 @@ WITH ranked AS (
 )
 SELECT order_id, {CLEANED_COLUMNS}, ingested_at FROM ranked WHERE rn = 1
 """
+
+ORDER_CORRECTIONS_REPORT_SQL = f"""
+WITH per AS (
+  SELECT order_id, MIN(ingested_at) AS f, MAX(ingested_at) AS l, COUNT(DISTINCT ingested_at) AS n
+  FROM raw_orders GROUP BY order_id
+),
+m AS (
+  SELECT CAST(year(f) AS INTEGER) AS year, CAST(month(f) AS INTEGER) AS month, COUNT(*) AS orders,
+         COUNT(*) FILTER (WHERE n > 1) AS corrected_orders,
+         SUM(CASE WHEN n > 1 THEN epoch_us(l) - epoch_us(f) END) AS d,
+         CAST(MAX(CASE WHEN n > 1 THEN (epoch_us(l) - epoch_us(f)) // 86400000000 END) AS INTEGER) AS max_correction_days
+  FROM per GROUP BY 1, 2
+)
+SELECT year, month, orders, corrected_orders,
+       {round_half_away('corrected_orders * 100', 'orders')} AS pct_corrected,
+       {round_half_away('d', 'corrected_orders * 3600000000')} AS avg_correction_hours,
+       max_correction_days
+FROM m
+ORDER BY year ASC NULLS LAST, month ASC NULLS LAST
+"""
