@@ -365,3 +365,22 @@ def test_order_corrections_skip_repeats_and_use_first_arrival_month(spark):
         (2024, 2, 1, 1, Decimal("100.00"), Decimal("54.00"), 2),
         (None, None, 1, 0, Decimal("0.00"), None, None),
     ]
+
+
+def test_spend_by_age_band_edges_and_unknown_age(spark):
+    from tillpoint.schemas import MALL_INVOICES
+
+    day = dt.date(2023, 1, 1)
+    rows = [
+        ("I1", "C1", "F", 19, "Books", 1, Decimal("10.00"), "Cash", day, "Mall A"),
+        ("I2", "C1", "F", 19, "Books", 2, Decimal("20.01"), "Cash", day, "Mall A"),
+        ("I3", "C2", "M", 20, "Toys", 1, Decimal("5.00"), "Cash", day, "Mall B"),
+        ("I4", "C3", None, None, "Toys", 1, None, "Cash", day, "Mall B"),
+    ]
+    invoices = spark.createDataFrame(rows, MALL_INVOICES)
+    got = [tuple(r) for r in customers.spend_by_age_band(invoices).collect()]
+    assert got == [
+        (10, 19, 1, 2, 3, Decimal("30.01"), Decimal("15.01")),
+        (20, 29, 1, 1, 1, Decimal("5.00"), Decimal("5.00")),
+        (None, None, 1, 1, 1, None, None),
+    ]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillpoint.functions import round_half_away, to_money
+from tillpoint.functions import round_half_away, rounded_mean, to_money
 from tillpoint.operators import global_ntile
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
@@ -212,6 +212,28 @@ def run_customer_count(spark: SparkSession, root: str) -> DataFrame:
     return customer_count(_invoices(spark, root))
 
 
+def spend_by_age_band(invoices: DataFrame, width: int = 10) -> DataFrame:
+    """Customers, invoices and spend per band of ``width`` years of age, youngest first.
+
+    A band runs from ``age_from`` (a multiple of ``width``) to ``age_to``;
+    unknown ages form one band with NULL bounds.  ``customers`` counts
+    distinct ids, which Spark plans as a partial aggregate on (band, id), so
+    a customer buying everywhere adds one row per task, not one per invoice.
+    ``avg_invoice`` is the exact mean invoice total, rounded once.
+    """
+    start = (F.floor(F.col("age") / F.lit(width)) * F.lit(width)).cast("int")
+    out = invoices.groupBy(start.alias("age_from")).agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("quantity").cast("bigint").alias("orders"),
+        to_money(F.sum("price")).alias("revenue"),
+        rounded_mean("price", 2, dtype="decimal(19,2)").alias("avg_invoice"),
+    )
+    return out.select(
+        "age_from", (F.col("age_from") + F.lit(width - 1)).alias("age_to"), *out.columns[1:]
+    ).orderBy(_asc("age_from"))
+
+
 def run_spend_by_mall(spark: SparkSession, root: str) -> DataFrame:
     return spend_by_mall(_invoices(spark, root))
 
@@ -341,3 +363,7 @@ def run_customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFram
 
 def run_rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return rfm_segment_migration(_invoices(spark, root))
+
+
+def run_spend_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return spend_by_age_band(_invoices(spark, root))

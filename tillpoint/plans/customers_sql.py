@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the customer spend and RFM reports."""
 
+from tillpoint.plans.sqlparts import rounded_mean
+
 _COLS = "invoice_number, customer_id, gender, age, category, quantity, price, payment_method, invoice_date, shopping_mall"
 
 CUSTOMER_OVERVIEW_SQL = f"SELECT {_COLS} FROM mall_invoices"
@@ -139,3 +141,11 @@ SELECT a.year, a.rfm_segment AS from_segment, b.rfm_segment AS to_segment, COUNT
 FROM seg a JOIN seg b ON a.customer_id IS NOT DISTINCT FROM b.customer_id AND b.year = a.year + 1
 GROUP BY 1, 2, 3
 """
+
+SPEND_BY_AGE_BAND_SQL = f"""
+WITH b AS (SELECT *, CAST(floor(age / 10) * 10 AS INTEGER) AS age_from FROM mall_invoices)
+SELECT age_from, age_from + 9 AS age_to, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS invoices,
+       {_SPEND.format(q='orders')}, {rounded_mean('price', 2, 2, 'DECIMAL(19,2)')} AS avg_invoice
+FROM b GROUP BY 1
+ORDER BY age_from ASC NULLS LAST
+"""
