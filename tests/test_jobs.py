@@ -384,3 +384,24 @@ def test_spend_by_age_band_edges_and_unknown_age(spark):
         (20, 29, 1, 1, 1, Decimal("5.00"), Decimal("5.00")),
         (None, None, 1, 1, 1, None, None),
     ]
+
+
+def test_apps_per_single_genre_splits_trims_and_skips_empty(spark):
+    from tillpoint.schemas import APP_LISTINGS
+
+    def listing(app_id, genres, rating, installs):
+        return (app_id, "App", "GAME", rating, 0, installs, "Free", None, "Everyone", genres, None, None, None)
+
+    rows = [
+        listing(1, "Casual;Pretend Play", Decimal("4.00"), 100),
+        listing(1, "Casual;Pretend Play", Decimal("4.00"), 100),
+        listing(2, " Casual ; ", Decimal("3.01"), 10),
+        listing(3, None, Decimal("5.00"), 1),
+        listing(4, "Puzzle", None, None),
+    ]
+    got = [tuple(r) for r in apps.apps_per_single_genre(spark.createDataFrame(rows, APP_LISTINGS)).collect()]
+    assert got == [
+        ("Casual", 3, 2, 210, Decimal("3.67")),
+        ("Pretend Play", 2, 1, 200, Decimal("4.00")),
+        ("Puzzle", 1, 1, None, None),
+    ]

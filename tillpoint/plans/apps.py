@@ -81,6 +81,26 @@ def apps_per_genre(apps: DataFrame, n: int = 15) -> DataFrame:
     return top_k(out, [F.col("number_of_apps_per_genre").desc(), _asc("genres")], n)
 
 
+def apps_per_single_genre(apps: DataFrame) -> DataFrame:
+    """Listings, distinct apps, installs and mean rating per single genre name.
+
+    A genres value may join two names with ``;``; each name counts on its
+    own, trimmed, and empty names are skipped.  Splitting is a generator on
+    each row (at most a few names), so the scan stays one pass and the
+    grouping aggregates partially before its shuffle.
+    """
+    names = apps.select(
+        "app_id", "installs", "rating", F.explode(F.split(F.col("genres"), ";")).alias("__genre")
+    ).withColumn("genre", F.trim(F.col("__genre")))
+    out = names.filter(F.col("genre") != "").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("app_id").alias("apps"),
+        F.sum("installs").cast("bigint").alias("total_installs"),
+        rounded_mean("rating", 2).alias("average_rating"),
+    )
+    return out.orderBy(F.col("listings").desc(), _asc("genre"))
+
+
 def rating_summary(apps: DataFrame) -> DataFrame:
     """Lowest, highest and mean rating."""
     return apps.agg(
@@ -309,3 +329,7 @@ def run_ingest_app_listings(spark: SparkSession, root: str, out_dir: str | None
 
 def run_app_update_recency(spark: SparkSession, root: str) -> DataFrame:
     return app_update_recency(_apps(spark, root))
+
+
+def run_apps_per_single_genre(spark: SparkSession, root: str) -> DataFrame:
+    return apps_per_single_genre(_apps(spark, root))

@@ -111,3 +111,13 @@ SELECT category, update_year, update_month, listings, average_rating,
        {round_half_away('listings * 100', 'SUM(listings) OVER (PARTITION BY category)')} AS pct_of_category
 FROM counted
 """
+
+APPS_PER_SINGLE_GENRE_SQL = f"""
+WITH g AS (
+  SELECT app_id, installs, rating, trim(unnest(string_split(genres, ';'))) AS genre FROM app_listings
+)
+SELECT genre, COUNT(*) AS listings, COUNT(DISTINCT app_id) AS apps, CAST(SUM(installs) AS BIGINT) AS total_installs,
+       {rounded_mean('rating', 2)} AS average_rating
+FROM g WHERE genre <> '' GROUP BY genre
+ORDER BY listings DESC, genre ASC NULLS LAST
+"""
