@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillpoint.functions import format_count, format_money, format_percent, parse_money, round_half_away, rounded_mean, to_money
-from tillpoint.operators import lookup_join, top_k, with_total
+from tillpoint.operators import lookup_join, share_of_total, top_k, with_total
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
 from tillpoint.sources.csv import write_csv
@@ -509,14 +509,13 @@ def approx_top_selling_products(sales: DataFrame, share: float = 0.01) -> DataFr
     Unit sums per product are exact and the sales are read once: the scan
     aggregates partially per partition, so each task ships one row per product
     it saw, and a product holding a third of all rows costs no more than any
-    other.  The grand total is then summed over that per-product result, whose
-    size is bounded by the product catalogue, not by the sales.
+    other.  The grand total is a scalar subquery over that per-product
+    result; Spark reuses the aggregate's shuffle for it, so the sales are
+    still scanned once and only partial sums meet in one task.
     """
     per_product = sales.groupBy("product_id").agg(F.sum("units_sold").cast("bigint").alias("approx_units"))
-    grand = F.sum("approx_units").over(Window.partitionBy())
-    return per_product.withColumn("__grand", grand).filter(F.col("approx_units") > F.col("__grand") * F.lit(share)).drop(
-        "__grand"
-    )
+    grand = share_of_total(per_product, "approx_units")
+    return per_product.filter(F.col("approx_units") > grand * F.lit(share))
 
 
 def run_approx_top_selling_products(spark: SparkSession, root: str) -> DataFrame:
