@@ -405,3 +405,27 @@ def test_apps_per_single_genre_splits_trims_and_skips_empty(spark):
         ("Pretend Play", 2, 1, 200, Decimal("4.00")),
         ("Puzzle", 1, 1, None, None),
     ]
+
+
+def test_payment_mix_by_mall_shares_and_unknown_values(spark):
+    from tillpoint.schemas import MALL_INVOICES
+
+    day = dt.date(2023, 1, 1)
+
+    def invoice(n, price, method, mall):
+        return (n, "C1", "F", 30, "Books", 1, price, method, day, mall)
+
+    rows = [
+        invoice("I1", Decimal("30.00"), "Cash", "Mall A"),
+        invoice("I2", Decimal("10.00"), "Cash", "Mall A"),
+        invoice("I3", Decimal("20.00"), "Card", "Mall A"),
+        invoice("I4", None, None, "Mall A"),
+        invoice("I5", Decimal("5.00"), "Card", None),
+    ]
+    got = [tuple(r) for r in customers.payment_mix_by_mall(spark.createDataFrame(rows, MALL_INVOICES)).collect()]
+    assert got == [
+        ("Mall A", None, 1, None, None),
+        ("Mall A", "Cash", 2, Decimal("40.00"), Decimal("66.67")),
+        ("Mall A", "Card", 1, Decimal("20.00"), Decimal("33.33")),
+        (None, "Card", 1, Decimal("5.00"), Decimal("100.00")),
+    ]

@@ -33,7 +33,7 @@ ORDERED = {
     "bottom_categories", "low_rated_genres", "spend_by_mall", "spend_by_gender", "spend_by_category",
     "spend_by_year_gender", "spend_by_year", "distinct_order_dates", "weekday_revenue_by_location",
     "sell_through_by_category", "order_corrections_report",
-    "spend_by_age_band", "apps_per_single_genre",
+    "spend_by_age_band", "apps_per_single_genre", "payment_mix_by_mall",
 }
 
 # Estimates checked against exact answers elsewhere, not against SQL.

@@ -234,6 +234,29 @@ def spend_by_age_band(invoices: DataFrame, width: int = 10) -> DataFrame:
     ).orderBy(_asc("age_from"))
 
 
+def payment_mix_by_mall(invoices: DataFrame) -> DataFrame:
+    """Invoices and revenue per mall and payment method, with the method's share of the mall's revenue.
+
+    Invoices are summed per (mall, method) during the scan; the mall totals
+    are a window over those few rows per mall, never over the invoices.
+    ``pct_of_mall`` is rounded half away from zero to two places.
+    """
+    per = invoices.groupBy("shopping_mall", "payment_method").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("price").alias("__rev")
+    )
+    per = per.withColumn("__total", F.sum("__rev").over(Window.partitionBy("shopping_mall")))
+    cents = (F.col("__rev") * 100).cast("decimal(38,0)")
+    total_cents = (F.col("__total") * 100).cast("decimal(38,0)")
+    out = per.select(
+        "shopping_mall",
+        "payment_method",
+        "invoices",
+        to_money("__rev").alias("revenue"),
+        round_half_away(cents * F.lit(100), total_cents, 2).alias("pct_of_mall"),
+    )
+    return out.orderBy(_asc("shopping_mall"), _desc("revenue"), _asc("payment_method"))
+
+
 def run_spend_by_mall(spark: SparkSession, root: str) -> DataFrame:
     return spend_by_mall(_invoices(spark, root))
 
@@ -367,3 +390,7 @@ def run_rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def run_spend_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     return spend_by_age_band(_invoices(spark, root))
+
+
+def run_payment_mix_by_mall(spark: SparkSession, root: str) -> DataFrame:
+    return payment_mix_by_mall(_invoices(spark, root))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the customer spend and RFM reports."""
 
-from tillpoint.plans.sqlparts import rounded_mean
+from tillpoint.plans.sqlparts import round_half_away, rounded_mean
 
 _COLS = "invoice_number, customer_id, gender, age, category, quantity, price, payment_method, invoice_date, shopping_mall"
 
@@ -149,3 +149,14 @@ SELECT age_from, age_from + 9 AS age_to, COUNT(DISTINCT customer_id) AS customer
 FROM b GROUP BY 1
 ORDER BY age_from ASC NULLS LAST
 """
+
+PAYMENT_MIX_BY_MALL_SQL = f"""
+WITH per AS (
+  SELECT shopping_mall, payment_method, COUNT(*) AS invoices, SUM(price) AS r FROM mall_invoices GROUP BY 1, 2
+),
+tot AS (SELECT *, SUM(r) OVER (PARTITION BY shopping_mall) AS t FROM per)
+SELECT shopping_mall, payment_method, invoices, CAST(r AS DECIMAL(19,2)) AS revenue,
+       {round_half_away('r * 10000', 't * 100')} AS pct_of_mall
+FROM tot
+ORDER BY shopping_mall ASC NULLS LAST, revenue DESC NULLS FIRST, payment_method ASC NULLS LAST
+"""
