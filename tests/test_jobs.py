@@ -429,3 +429,28 @@ def test_payment_mix_by_mall_shares_and_unknown_values(spark):
         ("Mall A", "Card", 1, Decimal("20.00"), Decimal("33.33")),
         (None, "Card", 1, Decimal("5.00"), Decimal("100.00")),
     ]
+
+
+def test_price_band_ratings_bounds_are_half_open(spark):
+    from tillpoint.schemas import APP_LISTINGS
+
+    def listing(app_id, price, rating):
+        return (app_id, "App", "GAME", rating, 0, 10, "Paid", price, "Everyone", "Puzzle", None, None, None)
+
+    rows = [
+        listing(1, Decimal("0.00"), Decimal("4.00")),
+        listing(2, Decimal("0.99"), Decimal("3.00")),
+        listing(3, Decimal("1.00"), Decimal("5.00")),
+        listing(4, Decimal("10.00"), None),
+        listing(5, None, Decimal("2.00")),
+        listing(6, Decimal("-1.00"), Decimal("1.00")),
+    ]
+    got = [tuple(r) for r in apps.price_band_ratings(spark.createDataFrame(rows, APP_LISTINGS)).collect()]
+    d = Decimal
+    assert got == [
+        (d("0.00"), d("0.01"), 1, 1, 10, d("4.00")),
+        (d("0.01"), d("1.00"), 1, 1, 10, d("3.00")),
+        (d("1.00"), d("5.00"), 1, 1, 10, d("5.00")),
+        (d("10.00"), None, 1, 1, 10, None),
+        (None, None, 2, 2, 20, d("1.50")),
+    ]

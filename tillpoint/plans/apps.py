@@ -101,6 +101,38 @@ def apps_per_single_genre(apps: DataFrame) -> DataFrame:
     return out.orderBy(F.col("listings").desc(), _asc("genre"))
 
 
+PRICE_BAND_FLOORS = ["0.00", "0.01", "1.00", "5.00", "10.00"]
+"""Lower bounds of the price bands in dollars: free, under $1, $1-5, $5-10, $10 and up."""
+
+
+def price_band_ratings(apps: DataFrame) -> DataFrame:
+    """Listings, distinct apps, installs and mean rating per price band, cheapest first.
+
+    A band holds prices from ``price_from`` up to, not including,
+    ``price_to`` (NULL for the top band); unknown or negative prices form one
+    band with NULL bounds.  One grouped pass with partial aggregation.
+    """
+    floors = [F.lit(v).cast("decimal(18,2)") for v in PRICE_BAND_FLOORS]
+    ceilings = [*floors[1:], F.lit(None).cast("decimal(18,2)")]
+    price = F.col("price")
+    band = None
+    # Highest floor first, so each price takes the band of the largest floor it reaches.
+    for low, high in reversed(list(zip(floors, ceilings))):
+        bounds = F.struct(low.alias("price_from"), high.alias("price_to"))
+        band = F.when(price >= low, bounds) if band is None else band.when(price >= low, bounds)
+    out = apps.groupBy(band.alias("__band")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("app_id").alias("apps"),
+        F.sum("installs").cast("bigint").alias("total_installs"),
+        rounded_mean("rating", 2).alias("average_rating"),
+    )
+    return out.select(
+        F.col("__band.price_from").alias("price_from"),
+        F.col("__band.price_to").alias("price_to"),
+        "listings", "apps", "total_installs", "average_rating",
+    ).orderBy(_asc("price_from"))
+
+
 def rating_summary(apps: DataFrame) -> DataFrame:
     """Lowest, highest and mean rating."""
     return apps.agg(
@@ -333,3 +365,7 @@ def run_app_update_recency(spark: SparkSession, root: str) -> DataFrame:
 
 def run_apps_per_single_genre(spark: SparkSession, root: str) -> DataFrame:
     return apps_per_single_genre(_apps(spark, root))
+
+
+def run_price_band_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return price_band_ratings(_apps(spark, root))

@@ -121,3 +121,17 @@ SELECT genre, COUNT(*) AS listings, COUNT(DISTINCT app_id) AS apps, CAST(SUM(ins
 FROM g WHERE genre <> '' GROUP BY genre
 ORDER BY listings DESC, genre ASC NULLS LAST
 """
+
+PRICE_BAND_RATINGS_SQL = f"""
+WITH b AS (
+  SELECT *, CASE WHEN price >= 10 THEN 10.00 WHEN price >= 5 THEN 5.00 WHEN price >= 1 THEN 1.00
+                 WHEN price >= 0.01 THEN 0.01 WHEN price >= 0 THEN 0.00 END AS f
+  FROM app_listings
+)
+SELECT CAST(f AS DECIMAL(18,2)) AS price_from,
+       CAST(CASE f WHEN 0.00 THEN 0.01 WHEN 0.01 THEN 1.00 WHEN 1.00 THEN 5.00 WHEN 5.00 THEN 10.00 END AS DECIMAL(18,2)) AS price_to,
+       COUNT(*) AS listings, COUNT(DISTINCT app_id) AS apps, CAST(SUM(installs) AS BIGINT) AS total_installs,
+       {rounded_mean('rating', 2)} AS average_rating
+FROM b GROUP BY f
+ORDER BY price_from ASC NULLS LAST
+"""
