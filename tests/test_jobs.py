@@ -454,3 +454,20 @@ def test_price_band_ratings_bounds_are_half_open(spark):
         (d("10.00"), None, 1, 1, 10, None),
         (None, None, 2, 2, 20, d("1.50")),
     ]
+
+
+def test_ensure_table_creates_empty_and_keeps_existing_rows(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tillpoint.sources.tables import ensure_table
+
+    schema = StructType([StructField("name", StringType()), StructField("part", LongType())])
+    flat, parted = f"{scratch}/flat", f"{scratch}/parted"
+    ensure_table(spark, flat, schema)
+    ensure_table(spark, parted, schema, partition_by=["part"])
+    assert spark.read.schema(schema).parquet(flat).count() == 0
+    assert spark.read.schema(schema).parquet(parted).count() == 0
+    spark.createDataFrame([("a", 1), ("b", 2)], schema).write.mode("append").partitionBy("part").parquet(parted)
+    ensure_table(spark, parted, schema, partition_by=["part"])
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(parted).collect())
+    assert got == [("a", 1), ("b", 2)]
