@@ -471,3 +471,28 @@ def test_ensure_table_creates_empty_and_keeps_existing_rows(spark, scratch):
     ensure_table(spark, parted, schema, partition_by=["part"])
     got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(parted).collect())
     assert got == [("a", 1), ("b", 2)]
+
+
+def test_repeat_customers_by_mall_counts_per_mall(spark):
+    from tillpoint.schemas import MALL_INVOICES
+
+    day = dt.date(2023, 1, 1)
+
+    def invoice(n, customer, mall):
+        return (n, customer, "F", 30, "Books", 1, Decimal("1.00"), "Cash", day, mall)
+
+    rows = [
+        invoice("I1", "C1", "Mall A"),
+        invoice("I1", "C1", "Mall A"),
+        invoice("I2", "C1", "Mall B"),
+        invoice("I3", "C2", "Mall A"),
+        invoice("I4", None, "Mall A"),
+        invoice("I5", "C3", None),
+        invoice("I6", "C3", None),
+    ]
+    got = [tuple(r) for r in customers.repeat_customers_by_mall(spark.createDataFrame(rows, MALL_INVOICES)).collect()]
+    assert got == [
+        (None, 1, 1, Decimal("100.00"), Decimal("2.00")),
+        ("Mall A", 2, 1, Decimal("50.00"), Decimal("1.50")),
+        ("Mall B", 1, 0, Decimal("0.00"), Decimal("1.00")),
+    ]

@@ -34,7 +34,7 @@ ORDERED = {
     "spend_by_year_gender", "spend_by_year", "distinct_order_dates", "weekday_revenue_by_location",
     "sell_through_by_category", "order_corrections_report",
     "spend_by_age_band", "apps_per_single_genre", "payment_mix_by_mall",
-    "price_band_ratings",
+    "price_band_ratings", "repeat_customers_by_mall",
 }
 
 # Estimates checked against exact answers elsewhere, not against SQL.

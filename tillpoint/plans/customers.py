@@ -257,6 +257,34 @@ def payment_mix_by_mall(invoices: DataFrame) -> DataFrame:
     return out.orderBy(_asc("shopping_mall"), _desc("revenue"), _asc("payment_method"))
 
 
+def repeat_customers_by_mall(invoices: DataFrame) -> DataFrame:
+    """Per mall: customers, how many came back (two or more invoices there), and invoices per customer.
+
+    Invoices without a customer id belong to no customer and are left out.
+    Invoices are first counted per (mall, customer), aggregated partially in
+    each task, so a customer who buys everywhere adds one row per task and
+    mall; the mall figures are then sums over those rows.  ``pct_repeat`` and
+    ``invoices_per_customer`` are rounded half away from zero to two places.
+    """
+    per_customer = (
+        invoices.filter(F.col("customer_id").isNotNull())
+        .groupBy("shopping_mall", "customer_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    out = per_customer.groupBy("shopping_mall").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("__n") > 1, F.lit(1))).alias("repeat_customers"),
+        F.sum("__n").alias("invoices"),
+    )
+    return out.select(
+        "shopping_mall",
+        "customers",
+        "repeat_customers",
+        round_half_away(F.col("repeat_customers") * F.lit(100), F.col("customers"), 2).alias("pct_repeat"),
+        round_half_away(F.col("invoices"), F.col("customers"), 2).alias("invoices_per_customer"),
+    ).orderBy(_desc("pct_repeat"), _asc("shopping_mall"))
+
+
 def run_spend_by_mall(spark: SparkSession, root: str) -> DataFrame:
     return spend_by_mall(_invoices(spark, root))
 
@@ -394,3 +422,7 @@ def run_spend_by_age_band(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payment_mix_by_mall(spark: SparkSession, root: str) -> DataFrame:
     return payment_mix_by_mall(_invoices(spark, root))
+
+
+def run_repeat_customers_by_mall(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_customers_by_mall(_invoices(spark, root))

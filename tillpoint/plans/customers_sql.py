@@ -160,3 +160,18 @@ SELECT shopping_mall, payment_method, invoices, CAST(r AS DECIMAL(19,2)) AS reve
 FROM tot
 ORDER BY shopping_mall ASC NULLS LAST, revenue DESC NULLS FIRST, payment_method ASC NULLS LAST
 """
+
+REPEAT_CUSTOMERS_BY_MALL_SQL = f"""
+WITH per AS (
+  SELECT shopping_mall, customer_id, COUNT(*) AS n FROM mall_invoices WHERE customer_id IS NOT NULL GROUP BY 1, 2
+),
+m AS (
+  SELECT shopping_mall, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n > 1) AS repeat_customers, SUM(n) AS invoices
+  FROM per GROUP BY 1
+)
+SELECT shopping_mall, customers, repeat_customers,
+       {round_half_away('repeat_customers * 100', 'customers')} AS pct_repeat,
+       {round_half_away('invoices', 'customers')} AS invoices_per_customer
+FROM m
+ORDER BY pct_repeat DESC NULLS FIRST, shopping_mall ASC NULLS LAST
+"""
