@@ -496,3 +496,17 @@ def test_repeat_customers_by_mall_counts_per_mall(spark):
         ("Mall A", 2, 1, Decimal("50.00"), Decimal("1.50")),
         ("Mall B", 1, 0, Decimal("0.00"), Decimal("1.00")),
     ]
+
+
+def test_full_years_between_counts_like_ages(spark):
+    rows = [
+        (dt.date(2020, 3, 15), dt.date(2023, 3, 14)),
+        (dt.date(2020, 3, 15), dt.date(2023, 3, 15)),
+        (dt.date(2020, 2, 29), dt.date(2021, 2, 28)),
+        (dt.date(2020, 2, 29), dt.date(2021, 3, 1)),
+        (dt.date(2024, 1, 2), dt.date(2024, 1, 1)),
+        (None, dt.date(2024, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "opened date, sold date")
+    got = [r[0] for r in df.select(retail.full_years_between(F.col("opened"), F.col("sold"))).collect()]
+    assert got == [2, 3, 0, 1, -1, None]

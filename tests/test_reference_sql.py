@@ -35,6 +35,7 @@ ORDERED = {
     "sell_through_by_category", "order_corrections_report",
     "spend_by_age_band", "apps_per_single_genre", "payment_mix_by_mall",
     "price_band_ratings", "repeat_customers_by_mall",
+    "revenue_by_store_age",
 }
 
 # Estimates checked against exact answers elsewhere, not against SQL.

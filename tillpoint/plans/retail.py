@@ -647,6 +647,43 @@ def sell_through_by_category(sales: DataFrame, inventory: DataFrame, products: D
     return out.withColumn("sell_through_pct", pct).orderBy(_desc("sell_through_pct"), _asc("product_category"))
 
 
+def full_years_between(start: Column, end: Column) -> Column:
+    """Whole years from ``start`` to ``end`` (dates), counted like ages; NULL if either is NULL."""
+    before_anniversary = (F.month(end) * 100 + F.dayofmonth(end)) < (F.month(start) * 100 + F.dayofmonth(start))
+    return (F.year(end) - F.year(start) - F.when(before_anniversary, 1).otherwise(0)).cast("int")
+
+
+def revenue_by_store_age(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, units and revenue per store by how many whole years a store had been open at the sale.
+
+    Sales with a known product and store are grouped by the store's full
+    years open on the transaction date (NULL when the opening date is
+    unknown; negative for sales dated before it), aggregated partially in
+    the scan.  ``stores`` counts distinct store ids selling at that age, and
+    ``revenue_per_store`` is revenue over that count, rounded half away from
+    zero to two places.
+    """
+    pairs = _sales_in_known_stores(sales, products, stores, ["product_price"], ["store_open_date"])
+    age = full_years_between(F.col("store_open_date"), F.col("date_of_transaction"))
+    out = pairs.groupBy(age.alias("years_open")).agg(
+        F.count_distinct("store_id").alias("stores"),
+        F.sum("units_sold").cast("bigint").alias("units"),
+        F.sum(_revenue()).alias("__rev"),
+    )
+    cents = (F.col("__rev") * 100).cast("decimal(38,0)")
+    return out.select(
+        "years_open",
+        "stores",
+        "units",
+        to_money("__rev").alias("revenue"),
+        round_half_away(cents, F.col("stores") * F.lit(100), 2).alias("revenue_per_store"),
+    ).orderBy(_asc("years_open"))
+
+
+def run_revenue_by_store_age(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_by_store_age(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
+
+
 def run_weekday_revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
     return weekday_revenue_by_location(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
 

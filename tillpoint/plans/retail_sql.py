@@ -280,3 +280,22 @@ SELECT product_category, units_sold, stock,
 FROM cat
 ORDER BY sell_through_pct DESC NULLS FIRST, product_category ASC NULLS LAST
 """
+
+REVENUE_BY_STORE_AGE_SQL = f"""
+WITH a AS (
+  SELECT s.store_id, s.units_sold, p.product_price,
+         CAST(year(s.date_of_transaction) - year(st.store_open_date)
+              - CASE WHEN month(s.date_of_transaction) * 100 + day(s.date_of_transaction)
+                          < month(st.store_open_date) * 100 + day(st.store_open_date) THEN 1 ELSE 0 END AS INTEGER) AS years_open
+  FROM toy_sales s JOIN {_P} p ON s.product_id = p.product_id JOIN toy_stores st ON s.store_id = st.store_id
+),
+g AS (
+  SELECT years_open, COUNT(DISTINCT store_id) AS stores, CAST(SUM(units_sold) AS BIGINT) AS units,
+         SUM(product_price * units_sold) AS r
+  FROM a GROUP BY 1
+)
+SELECT years_open, stores, units, CAST(r AS DECIMAL(19,2)) AS revenue,
+       {round_half_away('r * 100', 'stores * 100')} AS revenue_per_store
+FROM g
+ORDER BY years_open ASC NULLS LAST
+"""
