@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     """
     links = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct()
     links = stored(links, "links")
-    seen = None
+    state = lambda: links.agg(F.count("*"), F.sum(F.xxhash64(F.greatest("a", "b"), F.least("a", "b")).cast("decimal(38,0)"))).first()
+    seen = state()
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         links = stored(small.where("a <> b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = state()
         if now == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component"))
