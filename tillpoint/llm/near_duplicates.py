@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillpoint.llm.common import connected_components, read_table, stored, union_all
+from tillpoint.llm.rolling import RollingHash, mixed
 
 SHINGLE = 5
 PERCENT = 75
@@ -38,38 +39,11 @@ LEADERS = 16
 SURE_BELOW = 0.5
 """Estimates under this, over six standard errors below the threshold, need no verification."""
 
-_random = np.random.default_rng(20_240_229)
-BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
-STEP = np.uint64(0x9E3779B97F4A7C15)
-UNSTEP = np.uint64(pow(int(STEP), -1, 2**64))
+_random = np.random.default_rng(31)
 FACTORS = _random.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BAND_CODES = _random.integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _Powers:
-    """Powers of the rolling hash's base and of its inverse, as many as the longest text needs."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def get(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < size:
-            ones = np.ones(2 * size, dtype=np.uint64)
-            up, down = ones * STEP, ones * UNSTEP
-            up[0] = down[0] = 1
-            self.up, self.down = np.multiply.accumulate(up), np.multiply.accumulate(down)
-        return self.up, self.down
-
-
-_powers = _Powers()
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
-
-
 def shingle_set(text: bytes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's five-word shingles; a shorter text is one shingle.
 
@@ -79,14 +53,11 @@ def shingle_set(text: bytes) -> np.ndarray:
     if not words:
         return np.zeros(0, dtype=np.uint64)
     line = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-    up, down = _powers.get(len(line) + 1)
-    sums = np.zeros(len(line) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[line] * up[: len(line)], out=sums[1:])
     ends = np.flatnonzero(line == 32) + 1
     starts = np.concatenate([[0], ends[:-1]])
     width = min(SHINGLE, len(words))
     starts, ends = starts[: len(words) - width + 1], ends[width - 1 :]
-    return np.unique(_mixed((sums[ends] - sums[starts]) * down[starts]))
+    return np.unique(RollingHash(line).of(starts, ends))
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -146,13 +117,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [shingle_set(text.as_py() or b"") for text in batch.column(1)]
             some = [n for n, s in enumerate(sets) if len(s)]
             rows = registers([sets[n] for n in some]) if some else np.zeros((0, BANDS * ROWS), dtype=np.uint16)
-            keys = (_mixed(rows.reshape(-1, BANDS, ROWS) * BAND_CODES + BAND_CODES[:, ::-1]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            keys = (mixed(rows.reshape(-1, BANDS, ROWS) * BAND_CODES + BAND_CODES[:, ::-1]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             sketches, bands = [None] * len(sets), [None] * len(sets)
             for place, n in enumerate(some):
                 sketches[n], bands[n] = rows[place].tobytes(), keys[place]
             digest = lambda f: pa.array([int(f(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), digest(lambda s: s), digest(lambda s: _mixed(s + STEP)),
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), digest(lambda s: s), digest(lambda s: mixed(~s)),
                 pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
             ], names)
 
@@ -219,8 +190,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
         links.append(stored(_verified(pairs, sketches, sets), "links"))
         labels = stored(connected_components(union_all(links)), "components")
         named = waiting.join(labels, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        named = stored(named.join(mixed, "bucket"), "open-buckets")
+        split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        named = stored(named.join(split, "bucket"), "open-buckets")
         if named.isEmpty():
             break
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
