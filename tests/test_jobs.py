@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillpoint.plans import apps, cleaning, customers, loading, orders_table, retail
-from tillpoint.schemas import RAW_ORDERS
-from tillpoint.sources import read_raw
+from tillpoint.schemas import MALL_INVOICES, RAW_ORDERS, TOY_INVENTORY, TOY_PRODUCTS, TOY_SALES, TOY_STORES
+from tillpoint.sources import ingest, read_raw
 from tillpoint.streaming import jobs
 
 
@@ -47,7 +49,54 @@ def test_inventory_snapshot_replaces_previous(spark, scratch):
     table = f"{scratch}/inventory"
     loading.replace_inventory_snapshot(inv, products, stores, table)
     report = loading.replace_inventory_snapshot(inv.limit(10), products, stores, table).first()
-    assert spark.read.parquet(table).count() == 10 == report["rows"]
+    assert loading.read_inventory_snapshot(spark, table).count() == 10 == report["rows"]
+
+
+def test_new_file_under_an_old_name_is_a_new_batch(spark, scratch):
+    invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
+    inbox, table = f"{scratch}/inbox", f"{scratch}/invoices"
+    for part in (invoices.limit(5), invoices.limit(7)):
+        spark.createDataFrame(part.collect(), invoices.schema).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/new")
+        source = next(Path(f"{scratch}/new").glob("part-*.parquet"))
+        Path(inbox).mkdir(exist_ok=True)
+        Path(f"{inbox}/today.parquet").write_bytes(source.read_bytes())
+        loading.ingest_invoice_batch(spark.read.schema(invoices.schema).parquet(f"{inbox}/today.parquet"), table)
+    assert loading.read_invoice_table(spark, table).count() == 12
+
+
+def test_batches_without_files_need_a_name(spark, scratch):
+    invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
+    made = [spark.createDataFrame(invoices.limit(n).collect(), invoices.schema) for n in (3, 4)]
+    table = f"{scratch}/invoices"
+    with pytest.raises(ValueError):
+        loading.ingest_invoice_batch(made[0], table)
+    for name, batch in zip("ab", made):
+        loading.ingest_invoice_batch(batch, table, name)
+    assert loading.read_invoice_table(spark, table).count() == 7
+
+
+@pytest.mark.parametrize("step", ["write_report", "_record_batch"])
+def test_load_stopped_midway_completes_when_run_again(spark, scratch, monkeypatch, step):
+    invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
+    table = f"{scratch}/invoices"
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loading if step == "write_report" else ingest, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            loading.ingest_invoice_batch(invoices, table)
+    assert loading.ingest_invoice_batch(invoices, table).first()["rows"] == invoices.count()
+    assert loading.read_invoice_table(spark, table).count() == invoices.count()
+
+
+def test_load_writes_few_files_per_month(spark, scratch):
+    root = data_dir("sf0.01")
+    sales, products, stores = (read_raw(spark, root, n) for n in ("toy_sales", "toy_products", "toy_stores"))
+    loading.ingest_sales_batch(sales.repartition(16), products, stores, f"{scratch}/sales", "first")
+    months = [len(list(m.glob("**/*.parquet"))) for m in Path(f"{scratch}/sales").glob("year=*/month=*")]
+    assert months and max(months) <= ingest.FILES_PER_PARTITION
 
 
 def _orders(spark, rows):
@@ -82,6 +131,73 @@ def test_upsert_tie_on_arrival_prefers_greatest_raw_text(spark, scratch):
     assert orders_table.current_orders(spark, table).first().order_amount == Decimal("2.00")
 
 
+def test_open_quarter_is_merged_again(spark, scratch):
+    # made-up orders for the test
+    base = ("C1", "Ann", "a@x", "2024-01-01", "toys", "1", "cash", "us", "ca", None)
+    january = [(1, *base, dt.datetime(2024, 1, 9))]
+    table = f"{scratch}/orders"
+    orders_table.upsert_by_quarter(_orders(spark, january), table)
+    later = _orders(spark, [*january, (2, *base, dt.datetime(2024, 2, 9)), (3, *base, dt.datetime(2024, 12, 31, 23))])
+    assert sorted(r.order_id for r in orders_table.upsert_by_quarter(later, table).collect()) == [1, 2, 3]
+
+
+def test_stopped_merge_keeps_earlier_orders(spark, scratch, monkeypatch):
+    base = ("C1", "Ann", "a@x", "2024-01-01", "toys", "1", "cash", "us", "ca", None)
+    table = f"{scratch}/orders"
+    orders_table.merge_order_batch(_orders(spark, [(1, *base, dt.datetime(2024, 1, 9))]), table, "a")
+    second = _orders(spark, [(2, *base, dt.datetime(2024, 1, 10))])
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(orders_table, "commit_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            orders_table.merge_order_batch(second, table, "b")
+    assert [r.order_id for r in orders_table.current_orders(spark, table).collect()] == [1]
+    assert orders_table.merge_order_batch(second, table, "b", compact_after=2)
+    assert not orders_table.merge_order_batch(second, table, "b")
+    assert sorted(r.order_id for r in orders_table.current_orders(spark, table).collect()) == [1, 2]
+
+
+def test_delays_ignore_the_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = (1, dt.date(2024, 3, 8), 1, 1, 2, dt.datetime(2024, 3, 15, 2, 30))
+        late = retail.late_sales_report(spark.createDataFrame([row], TOY_SALES)).first()
+        assert (late.max_delay_hours, late.late_rows) == (170, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_inventory_share_is_rounded_once(spark):
+    # Three stores of one name hold 89 of 60,000 each: shares that add up to exactly 0.445 %.
+    inventory = [(store, product, units) for store in (1, 2, 3) for product, units in ((1, 89), (2, 59_911))]
+    products = [(1, "Kite", "Toys", "$1.00", "$2.00"), (2, "Ball", "Toys", "$1.00", "$2.00")]
+    stores = [(store, "Twin", "A", "Mall", None) for store in (1, 2, 3)]
+    got = retail.store_inventory_share(
+        spark.createDataFrame(inventory, TOY_INVENTORY), spark.createDataFrame(products, TOY_PRODUCTS),
+        spark.createDataFrame(stores, TOY_STORES), "Twin",
+    )
+    assert {r.product_name: r.pct_of_store_cost for r in got.collect()} == {"Kite": "0.45%", "Ball": "299.56%"}
+
+
+def test_long_names_are_set_aside_whole(spark, scratch):
+    listed = apps.run_app_name_length_violations(spark, data_dir("odd"), f"{scratch}/quarantine")
+    aside = spark.read.parquet(f"{scratch}/quarantine")
+    assert aside.count() == listed.count() > 0
+    assert set(aside.columns) == set(read_raw(spark, data_dir("odd"), "app_listings").columns)
+
+
+def test_migration_leaves_out_unknown_customers(spark):
+    def invoice(customer, year):
+        return ("I1", customer, "F", 30, "Books", 1, Decimal("1.00"), "Cash", dt.date(year, 5, 1), "Mall A")
+
+    rows = [invoice(c, y) for c in (None, "C1") for y in (2021, 2022)]
+    moves = customers.rfm_segment_migration(spark.createDataFrame(rows, MALL_INVOICES)).collect()
+    assert [(r.year, r.customers) for r in moves] == [(2021, 1)]
+
+
 def test_stream_restart_does_not_double_count(spark, scratch):
     root = data_dir("sf0.001")
     source = f"{root}/mall_invoices.parquet"
@@ -362,7 +478,6 @@ def test_order_corrections_skip_repeats_and_use_first_arrival_month(spark):
     got = [tuple(r) for r in orders_table.order_corrections_report(raw).collect()]
     assert got == [
         (2024, 1, 2, 1, Decimal("50.00"), Decimal("12.00"), 0),
-        (2024, 2, 1, 1, Decimal("100.00"), Decimal("54.00"), 2),
         (None, None, 1, 0, Decimal("0.00"), None, None),
     ]
 
@@ -493,7 +608,7 @@ def test_repeat_customers_by_mall_counts_per_mall(spark):
     got = [tuple(r) for r in customers.repeat_customers_by_mall(spark.createDataFrame(rows, MALL_INVOICES)).collect()]
     assert got == [
         (None, 1, 1, Decimal("100.00"), Decimal("2.00")),
-        ("Mall A", 2, 1, Decimal("50.00"), Decimal("1.50")),
+        ("Mall A", 2, 0, Decimal("0.00"), Decimal("1.00")),
         ("Mall B", 1, 0, Decimal("0.00"), Decimal("1.00")),
     ]
 

@@ -8,12 +8,11 @@ from tillpoint.functions.money import (
     parse_money,
     to_money,
 )
-from tillpoint.functions.stats import exact_ratio, rounded_mean, round_half_away
+from tillpoint.functions.stats import rounded_mean, round_half_away
 from tillpoint.functions.text import canonicalize, fill_missing, null_sentinels, trim_lower, trim_spaces
 
 __all__ = [
     "canonicalize",
-    "exact_ratio",
     "fill_missing",
     "format_count",
     "format_money",

@@ -37,3 +37,9 @@ def parse_date_by_shape(c: Column | str, strict: bool = False) -> Column:
         cond = col.rlike(pattern)
         out = F.when(cond, parsed) if out is None else out.when(cond, parsed)
     return out
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-free timestamp to another, whatever the session's time zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")

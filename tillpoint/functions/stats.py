@@ -45,8 +45,3 @@ def rounded_mean(c: Column | str, scale: int, places: int = 2, dtype: str = "dec
     unscaled = (total * F.lit(10**scale)).cast("decimal(38,0)")
     count = F.count(col) * F.lit(10**scale)
     return F.when(F.count(col) > 0, round_half_away(unscaled, count, places, dtype))
-
-
-def exact_ratio(num: Column | str, den: Column | str) -> Column:
-    """``num / den`` as a decimal with many places; NULL when ``den`` is 0 or NULL."""
-    return F.try_divide(_col(num).cast("decimal(20,2)"), _col(den).cast("decimal(20,0)"))

@@ -20,29 +20,24 @@ DEFAULT_BROADCAST_ROWS = 500_000
 """Largest dimension, in rows, that ``lookup_join`` ships to every executor."""
 
 
-_checked: dict[tuple, bool] = {}
+DEFAULT_BROADCAST_BYTES = 64_000_000
+"""Largest dimension, in bytes of its values, that ``lookup_join`` ships to every executor."""
 
 
 def _fits(dim: DataFrame, max_rows: int) -> bool:
-    # The same plan over the same files has the same size, so a check is reused
-    # until the files change (rewritten tables get new file names).
-    try:
-        key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _checked:
-        return _checked[key]
-    fits = dim.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _checked[key] = fits
-    return fits
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in dim.dtypes if kind in ("string", "binary")]
+    width = sum(texts, F.lit(16 * (len(dim.columns) - len(texts)))).cast("long")
+    rows, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= DEFAULT_BROADCAST_BYTES
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+    """Mark ``dim`` for broadcast when it is small in rows and in bytes.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large side costs
-    little; the decision rests on a proven row bound, not an estimate.
+    The data is measured on every call, since a table may have grown under the
+    same name.  The count stops after ``max_rows + 1`` rows.  Meant for stored
+    dimensions; leave aggregates of facts to adaptive execution, which learns
+    their size while they run.
     """
     if _fits(dim, max_rows):
         return F.broadcast(dim)
@@ -70,7 +65,6 @@ def top_per_group(
     keys: Sequence[str],
     value: str,
     highest: bool = True,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows whose ``value`` equals the best non-NULL ``value`` of their group, ties kept.
 
@@ -85,7 +79,7 @@ def top_per_group(
     cond = F.col(value) == F.col("__best")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
-    joined = rated.join(broadcast_if_small(best, max_rows), cond, "inner")
+    joined = rated.join(best, cond, "inner")
     return joined.select(*df.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from tillpoint.functions import round_half_away, rounded_mean
 from tillpoint.operators import top_k, top_per_group
+from tillpoint.schemas import APP_LISTINGS
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
 
@@ -238,7 +239,7 @@ def split_by_name_limit(apps: DataFrame, limit: int = NAME_LIMIT) -> tuple[DataF
 def ingest_app_listings(apps: DataFrame, out_dir: str, limit: int = NAME_LIMIT) -> DataFrame:
     """Load the catalogue with the name limit enforced; over-long rows go to a quarantine table.
 
-    Both tables are written from one cached pass over the input, and the
+    Each table is written by a scan of its own, and the
     accepted catalogue is returned as read back from storage.
     """
     spark = apps.sparkSession
@@ -347,8 +348,11 @@ def run_top_rated_per_genre(spark: SparkSession, root: str) -> DataFrame:
     return top_rated_per_genre(_apps(spark, root))
 
 
-def run_app_name_length_violations(spark: SparkSession, root: str) -> DataFrame:
-    return app_name_length_violations(_apps(spark, root))
+def run_app_name_length_violations(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Set listings with over-long names aside, whole, in a quarantine table, and list them."""
+    quarantine = quarantine or f"{run_dir(spark, 'app_name_length_violations')}/quarantine"
+    split_by_name_limit(_apps(spark, root))[1].write.parquet(quarantine)
+    return app_name_length_violations(spark.read.schema(APP_LISTINGS).parquet(quarantine))
 
 
 def run_catalogue_category_report(spark: SparkSession, root: str) -> DataFrame:

@@ -260,8 +260,8 @@ def payment_mix_by_mall(invoices: DataFrame) -> DataFrame:
 def repeat_customers_by_mall(invoices: DataFrame) -> DataFrame:
     """Per mall: customers, how many came back (two or more invoices there), and invoices per customer.
 
-    Invoices without a customer id belong to no customer and are left out.
-    Invoices are first counted per (mall, customer), aggregated partially in
+    Invoices without a customer id belong to no customer and are left out, and
+    an invoice that is stored twice counts once.  Invoices are first counted per (mall, customer), aggregated partially in
     each task, so a customer who buys everywhere adds one row per task and
     mall; the mall figures are then sums over those rows.  ``pct_repeat`` and
     ``invoices_per_customer`` are rounded half away from zero to two places.
@@ -269,7 +269,7 @@ def repeat_customers_by_mall(invoices: DataFrame) -> DataFrame:
     per_customer = (
         invoices.filter(F.col("customer_id").isNotNull())
         .groupBy("shopping_mall", "customer_id")
-        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.count_distinct("invoice_number").alias("__n"))
     )
     out = per_customer.groupBy("shopping_mall").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -372,8 +372,9 @@ def yearly_customer_segments(invoices: DataFrame, k: int = 3) -> DataFrame:
 
     Recency is days from the customer's last invoice of the year to 1 January
     of the next year, scored high for recent buyers; tiles are within the year.
+    Invoices without a customer id belong to no customer and are left out.
     """
-    dated = invoices.filter(F.col("invoice_date").isNotNull()).withColumn("year", F.year("invoice_date"))
+    dated = invoices.filter(F.col("invoice_date").isNotNull() & F.col("customer_id").isNotNull()).withColumn("year", F.year("invoice_date"))
     base = dated.groupBy("year", "customer_id").agg(
         F.max("invoice_date").alias("__last"),
         F.sum("quantity").cast("bigint").alias("total_orders"),

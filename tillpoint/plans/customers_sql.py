@@ -127,7 +127,7 @@ WITH base AS (
   SELECT CAST(year(invoice_date) AS INTEGER) AS year, customer_id,
          CAST(make_date(CAST(year(invoice_date) AS INTEGER) + 1, 1, 1) - MAX(invoice_date) AS INTEGER) AS last_date_order,
          CAST(SUM(quantity) AS BIGINT) AS total_orders, CAST(SUM(price) AS DECIMAL(19,2)) AS revenue
-  FROM mall_invoices WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+  FROM mall_invoices WHERE invoice_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2
 ),
 tiles AS (
   SELECT year, customer_id,
@@ -138,7 +138,7 @@ tiles AS (
 ),
 seg AS (SELECT year, customer_id, {_SEGMENT} AS rfm_segment FROM tiles)
 SELECT a.year, a.rfm_segment AS from_segment, b.rfm_segment AS to_segment, COUNT(*) AS customers
-FROM seg a JOIN seg b ON a.customer_id IS NOT DISTINCT FROM b.customer_id AND b.year = a.year + 1
+FROM seg a JOIN seg b ON a.customer_id = b.customer_id AND b.year = a.year + 1
 GROUP BY 1, 2, 3
 """
 
@@ -163,7 +163,8 @@ ORDER BY shopping_mall ASC NULLS LAST, revenue DESC NULLS FIRST, payment_method
 
 REPEAT_CUSTOMERS_BY_MALL_SQL = f"""
 WITH per AS (
-  SELECT shopping_mall, customer_id, COUNT(*) AS n FROM mall_invoices WHERE customer_id IS NOT NULL GROUP BY 1, 2
+  SELECT shopping_mall, customer_id, COUNT(DISTINCT invoice_number) AS n
+  FROM mall_invoices WHERE customer_id IS NOT NULL GROUP BY 1, 2
 ),
 m AS (
   SELECT shopping_mall, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n > 1) AS repeat_customers, SUM(n) AS invoices

@@ -30,6 +30,7 @@ from tillpoint.sources.ingest import (
     unreadable_price_rows,
     write_report,
 )
+from tillpoint.sources.versions import commit_version, read_versions, write_version
 
 _SALES_PARTITIONS = StructType([StructField("year", IntegerType(), True), StructField("month", IntegerType(), True)])
 
@@ -47,7 +48,7 @@ def ingest_sales_batch(
     batch_id = batch_id or batch_fingerprint(sales)
     flagged = unknown_id(sales, stores, "store_id", "__unknown_store")
     flagged = unknown_id(flagged, products, "product_id", "__unknown_product")
-    loaded, counts = append_batch_once(
+    append_batch_once(
         flagged,
         table,
         batch_id,
@@ -59,9 +60,8 @@ def ingest_sales_batch(
             "null_units": F.col("units_sold").isNull(),
         },
         keep=TOY_SALES.fieldNames(),
+        report=lambda counts: write_report(spark, table, "validation", batch_id, counts),
     )
-    if loaded:
-        return write_report(spark, table, "validation", batch_id, counts)
     return spark.read.parquet(f"{table}/_reports/validation/batch_id={batch_id}")
 
 
@@ -73,6 +73,9 @@ def read_sales_table(spark: SparkSession, table: str) -> DataFrame:
 def replace_inventory_snapshot(inventory: DataFrame, products: DataFrame, stores: DataFrame, table: str) -> DataFrame:
     """Replace the stock snapshot whole; return its validation report.
 
+    The new snapshot is written beside the old one, which readers see until the
+    new one is complete.
+
     Unknown stores and products (NULL ids count as unknown) and NULL stock are
     counted while writing; repeated (store_id, product_id) pairs are counted
     from the written snapshot.
@@ -90,12 +93,19 @@ def replace_inventory_snapshot(inventory: DataFrame, products: DataFrame, stores
         F.count(F.when(F.col("__unknown_product"), 1)).alias("unknown_products"),
         F.count(F.when(F.col("stock_on_hand").isNull(), 1)).alias("null_stock"),
     )
-    observed.select(*TOY_INVENTORY.fieldNames()).write.mode("overwrite").parquet(table)
+    snapshot = write_version(observed.select(*TOY_INVENTORY.fieldNames()), table)
     counts = dict(obs.get)
-    written = spark.read.schema(TOY_INVENTORY).parquet(table)
+    written = spark.read.schema(TOY_INVENTORY).parquet(f"{table}/{snapshot}")
     repeated = written.groupBy("store_id", "product_id").count().filter(F.col("count") > 1)
     counts["repeated_pairs"] = repeated.count()
-    return write_report(spark, f"{table}_meta", "validation", "snapshot", counts)
+    report = write_report(spark, table, "validation", snapshot, counts)
+    commit_version(spark, table, snapshot, snapshot, replaces=True)
+    return report
+
+
+def read_inventory_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The latest complete stock snapshot."""
+    return read_versions(spark, table, TOY_INVENTORY)
 
 
 def load_products(products: DataFrame, table: str) -> DataFrame:
@@ -114,7 +124,14 @@ def ingest_invoice_batch(invoices: DataFrame, table: str, batch_id: str | None =
     """
     spark = invoices.sparkSession
     batch_id = batch_id or batch_fingerprint(invoices)
-    loaded, counts = append_batch_once(
+
+    def report(counts: dict) -> None:
+        batch = read_invoice_table(spark, table, batch_id)
+        repeated = batch.filter(F.col("invoice_number").isNotNull()).groupBy("invoice_number").count()
+        repeats = repeated.filter(F.col("count") > 1).count()
+        write_report(spark, table, "validation", batch_id, counts | {"repeated_invoice_numbers": repeats})
+
+    append_batch_once(
         invoices,
         table,
         batch_id,
@@ -124,18 +141,14 @@ def ingest_invoice_batch(invoices: DataFrame, table: str, batch_id: str | None =
             "null_price": F.col("price").isNull(),
             "null_invoice_date": F.col("invoice_date").isNull(),
         },
+        report=report,
     )
-    if not loaded:
-        return spark.read.parquet(f"{table}/_reports/validation/batch_id={batch_id}")
-    batch = spark.read.parquet(table).filter(F.col("batch_id") == batch_id)
-    repeated = batch.filter(F.col("invoice_number").isNotNull()).groupBy("invoice_number").count()
-    counts["repeated_invoice_numbers"] = repeated.filter(F.col("count") > 1).count()
-    return write_report(spark, table, "validation", batch_id, counts)
+    return spark.read.parquet(f"{table}/_reports/validation/batch_id={batch_id}")
 
 
-def read_invoice_table(spark: SparkSession, table: str) -> DataFrame:
-    """The invoice table with its ten declared columns."""
-    return read_batches(spark, table, MALL_INVOICES)
+def read_invoice_table(spark: SparkSession, table: str, batch_id: str | None = None) -> DataFrame:
+    """The invoice table with its ten declared columns; one batch of it if named."""
+    return read_batches(spark, table, MALL_INVOICES, batch_id=batch_id)
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -154,7 +167,7 @@ def run_ingest_toy_inventory(spark: SparkSession, root: str, table: str | None =
     table = table or f"{run_dir(spark, 'ingest_toy_inventory')}/toy_inventory"
     inventory, products, stores = (read_raw(spark, root, n) for n in ("toy_inventory", "toy_products", "toy_stores"))
     replace_inventory_snapshot(inventory, products, stores, table)
-    return spark.read.schema(TOY_INVENTORY).parquet(table)
+    return read_inventory_snapshot(spark, table)
 
 
 def run_ingest_toy_products(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

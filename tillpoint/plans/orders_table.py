@@ -7,33 +7,30 @@ table order as binary text, NULL lowest.  That precedence key is stored with
 each row, so the choice is the same whichever batch a row arrived in, and an
 older row arriving late replaces nothing.
 
-The table is partitioned by ranges of order ids (``id_range``).  A merge
-reads only the ranges its batch touches, merges them with the batch and
-writes them back with dynamic partition overwrite, so its cost follows the
-batch, not the table: new orders land in the newest ranges and corrections
-in recent ones.  Replaying a batch gives the same rows again, and a ledger of
-merged batch ids lets a repeated batch skip the work; a merge interrupted
-before its ledger entry is redone safely.
+A merge writes only its batch, reduced to one row per order id, to a new folder
+that becomes visible when it is complete (see ``sources.versions``).  Readers take
+the row of highest precedence per id over all visible folders.  After every
+``COMPACT_AFTER`` merges the visible rows are rewritten as one folder, so reads stay
+cheap.  Nothing is overwritten: a merge that stops midway leaves the table as it
+was, and running it again completes it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillpoint.functions import round_half_away
+from tillpoint.functions.dates import micros_between
 from tillpoint.plans.cleaning import clean_orders
 from tillpoint.schemas import CLEAN_ORDERS, RAW_ORDERS
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
-from tillpoint.sources.tables import ensure_table
+from tillpoint.sources.versions import commit_version, committed, read_versions, visible, write_version
 
-RANGE_WIDTH = 100_000
-"""Order ids per ``id_range`` partition."""
-
-_LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False)])
+COMPACT_AFTER = 16
+"""Visible folders after which a merge rewrites the table as one."""
 
 # Raw columns after the key, in table order, that break ties between rows of the same arrival time.
 _TIE_COLUMNS = [f.name for f in RAW_ORDERS.fields if f.name not in ("order_id", "ingested_at")]
@@ -42,7 +39,7 @@ _VALUES = [c for c in CLEAN_ORDERS.fieldNames() if c != "order_id"]
 
 _RAW_TYPES = {f.name: f.dataType for f in RAW_ORDERS.fields}
 
-# Stored rows: the cleaned columns, the precedence key and the range partition column.
+# Stored rows: the cleaned columns and the precedence key.
 _STORED_SCHEMA = StructType(
     [
         *CLEAN_ORDERS.fields,
@@ -50,84 +47,69 @@ _STORED_SCHEMA = StructType(
             "__rank",
             StructType([StructField(c, _RAW_TYPES[c]) for c in ["ingested_at", *_TIE_COLUMNS]]),
         ),
-        StructField("id_range", LongType()),
     ]
 )
 
 
-def _open(spark: SparkSession, table: str) -> None:
-    # Create both folders on first use, so the reads below never meet a missing path.
-    ensure_table(spark, f"{table}/_ledger", _LEDGER_SCHEMA)
-    ensure_table(spark, f"{table}/data", _STORED_SCHEMA, partition_by=["id_range"])
-
-
-def _merged(spark: SparkSession, table: str, batch_id: str) -> bool:
-    ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/_ledger")
-    return ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def _stored(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(_STORED_SCHEMA).parquet(f"{table}/data")
+def _latest(rows: DataFrame) -> DataFrame:
+    # A max over (rank, values) structs is aggregated partially before the shuffle,
+    # so an id corrected many times is reduced inside each task.
+    best = F.max(F.struct(F.col("__rank"), *[F.col(c) for c in _VALUES])).alias("__best")
+    return rows.groupBy("order_id").agg(best).select(
+        "order_id", *[F.col(f"__best.{c}").alias(c) for c in _VALUES], F.col("__best.__rank").alias("__rank")
+    )
 
 
 def current_orders(spark: SparkSession, table: str) -> DataFrame:
     """The current cleaned orders, one row per order id (none for a table never merged into)."""
-    try:
-        stored = _stored(spark, table)
-    except AnalysisException:
-        return spark.createDataFrame([], CLEAN_ORDERS)
-    return stored.select(*CLEAN_ORDERS.fieldNames())
+    return _latest(read_versions(spark, table, _STORED_SCHEMA)).select(*CLEAN_ORDERS.fieldNames())
 
 
-def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, range_width: int = RANGE_WIDTH) -> bool:
+def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, compact_after: int = COMPACT_AFTER) -> bool:
     """Merge one raw batch into the orders table; False when the batch was merged before."""
     spark = raw_batch.sparkSession
-    _open(spark, table)
-    if _merged(spark, table, batch_id):
+    versions = committed(spark, table)
+    if any(row.batch_id == batch_id for row in versions):
         return False
     rank = F.struct(F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS])
     fresh = raw_batch.filter(F.col("order_id").isNotNull()).withColumn("__rank", rank)
-    fresh = clean_orders(fresh, carry=("__rank",)).withColumn(
-        "id_range", F.call_function("div", F.col("order_id"), F.lit(range_width))
-    )
-    # The ranges a batch touches grow with the batch, not the table; listing them
-    # lets the scan of the stored table prune every other partition.
-    touched = [r[0] for r in fresh.select("id_range").distinct().collect()]
-    fresh = fresh.unionByName(_stored(spark, table).filter(F.col("id_range").isin(touched)))
-    # The latest row per id is a max over (rank, values) structs, aggregated partially
-    # before the shuffle, so an id corrected many times is reduced inside each task.
-    best = F.max(F.struct(F.col("__rank"), *[F.col(c) for c in _VALUES])).alias("__best")
-    merged = fresh.groupBy("id_range", "order_id").agg(best)
-    merged = merged.select(
-        "order_id", *[F.col(f"__best.{c}").alias(c) for c in _VALUES], F.col("__best.__rank").alias("__rank"), "id_range"
-    )
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_range")
-        .parquet(f"{table}/data")
-    )
-    spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/_ledger")
+    commit_version(spark, table, batch_id, write_version(_latest(clean_orders(fresh, carry=("__rank",))), table))
+    if len(visible(versions)) + 1 >= compact_after:
+        whole = write_version(_latest(read_versions(spark, table, _STORED_SCHEMA)), table)
+        commit_version(spark, table, f"compaction-{whole}", whole, replaces=True)
     return True
 
 
-def upsert_in_arrival_batches(raw: DataFrame, table: str, period: str = "quarter") -> DataFrame:
-    """Replay a raw order history into the table, one batch per ``period`` of ``ingested_at``.
+def _quarters(raw: DataFrame) -> list[tuple[str, Column]]:
+    """Name and condition of each quarter of arrival, oldest first; the name changes with the quarter's rows."""
+    arrived = F.col("ingested_at")
+    code = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).alias("code")
+    found = raw.groupBy(F.year(arrived).alias("year"), F.quarter(arrived).alias("quarter")).agg(F.count("*").alias("rows"), code)
+    parts = []
+    for row in found.orderBy("year", "quarter").collect():
+        if row.year is None:
+            parts.append((f"undated-{row.rows}-{row.code}", arrived.isNull()))
+            continue
+        start, after = (row.year, 3 * row.quarter - 2), (row.year + row.quarter // 4, 3 * (row.quarter % 4) + 1)
+        low, high = (F.lit(f"{year:04d}-{month:02d}-01").cast("timestamp_ntz") for year, month in (start, after))
+        parts.append((f"{row.year}-q{row.quarter}-{row.rows}-{row.code}", (arrived >= low) & (arrived < high)))
+    return parts
+
+
+def upsert_by_quarter(raw: DataFrame, table: str) -> DataFrame:
+    """Merge a raw order history into the table, one batch per quarter of ``ingested_at``.
 
-    The list of periods is a handful of values; each batch is merged by
-    distributed jobs, oldest first, as the batches would have arrived.
+    A quarter that has gained rows since it was last merged is merged again,
+    which changes only what those rows change.
     """
-    spark = raw.sparkSession
-    key = F.date_trunc(period, F.col("ingested_at"))
-    periods = [r[0] for r in raw.select(key.alias("p")).distinct().orderBy("p").collect()]
-    for p in periods:
-        merge_order_batch(raw.filter(key == F.lit(p)), table, f"{period}-{p.isoformat()}")
-    return current_orders(spark, table)
+    for name, condition in _quarters(raw):
+        merge_order_batch(raw.filter(condition), table, name)
+    return current_orders(raw.sparkSession, table)
 
 
 def run_upsert_clean_orders(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     table = table or f"{run_dir(spark, 'upsert_clean_orders')}/orders"
-    return upsert_in_arrival_batches(read_raw(spark, root, "raw_orders"), table)
+    return upsert_by_quarter(read_raw(spark, root, "raw_orders"), table)
 
 
 def order_corrections_report(raw: DataFrame) -> DataFrame:
@@ -141,15 +123,15 @@ def order_corrections_report(raw: DataFrame) -> DataFrame:
     hot id costs one row per task.  ``avg_correction_hours`` is the mean time
     from first to last arrival over corrected orders, rounded half away from
     zero to two places; ``max_correction_days`` is the longest in whole days.
-    NULL order ids form one order; arrivals with a NULL time count for nothing.
+    Rows without an order id belong to no order; arrivals with a NULL time count for nothing.
     """
-    per_order = raw.groupBy("order_id").agg(
+    per_order = raw.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min("ingested_at").alias("__first"),
         F.max("ingested_at").alias("__last"),
         F.countDistinct("ingested_at").alias("__arrivals"),
     )
     corrected = F.col("__arrivals") > 1
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("__first"), F.col("__last"))
+    delay_us = micros_between(F.col("__first"), F.col("__last"))
     by_month = per_order.groupBy(
         F.year("__first").alias("year"), F.month("__first").alias("month")
     ).agg(

@@ -19,7 +19,7 @@ SELECT order_id, {CLEANED_COLUMNS}, ingested_at FROM ranked WHERE rn = 1
 ORDER_CORRECTIONS_REPORT_SQL = f"""
 WITH per AS (
   SELECT order_id, MIN(ingested_at) AS f, MAX(ingested_at) AS l, COUNT(DISTINCT ingested_at) AS n
-  FROM raw_orders GROUP BY order_id
+  FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id
 ),
 m AS (
   SELECT CAST(year(f) AS INTEGER) AS year, CAST(month(f) AS INTEGER) AS month, COUNT(*) AS orders,

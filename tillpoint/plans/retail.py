@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillpoint.functions import format_count, format_money, format_percent, parse_money, round_half_away, rounded_mean, to_money
+from tillpoint.functions.dates import micros_between
 from tillpoint.operators import lookup_join, share_of_total, top_k, with_total
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw
@@ -293,11 +294,19 @@ def store_inventory_share(
     targets = stores.filter(F.col("store_name") == target).select("store_id")
     kept = lookup_join(detail, targets, "store_id")
     per_store = kept.groupBy("product_name", "store_id").agg(F.sum("__cost").alias("__c"))
-    per_store = lookup_join(per_store, store_totals, "store_id")
-    share = F.try_divide((F.col("__c") * F.lit(100)).cast("decimal(24,2)"), F.col("__store_total").cast("decimal(20,2)"))
+    per_store = per_store.join(store_totals, "store_id")
+    # Each store's share is cut to 16 places.  The parts that are cut off add up to less than one
+    # last place per store, which is added back before the sum is rounded once.
+    cents = lambda name: (F.col(name) * F.lit(100)).cast("decimal(38,0)")
+    place = F.lit(10**16).cast("decimal(17,0)")
+    total = F.when(cents("__store_total") != 0, cents("__store_total"))
+    cost = (cents("__c") * place).cast("decimal(38,0)")
+    share = F.call_function("div", cost, total).cast("decimal(38,0)")
+    cut = (share * total).cast("decimal(38,0)") != cost
+    rest = F.when(cut, F.signum("__c") * F.signum("__store_total")).otherwise(F.lit(0))
     out = per_store.groupBy("product_name").agg(
         to_money(F.sum("__c")).alias("inventory_cost"),
-        F.round(F.sum(share), 2).alias("__pct"),
+        round_half_away((F.sum(share) + F.sum(rest.cast("decimal(10,0)"))) * F.lit(100), place, 2).alias("__pct"),
     )
     out = out.select("product_name", "inventory_cost", format_percent("__pct").alias("pct_of_store_cost"))
     return top_k(out, [_desc("inventory_cost"), _asc("product_name")], n)
@@ -358,7 +367,7 @@ def late_sales_report(sales: DataFrame, late_after_hours: int = 168) -> DataFram
     ``late_after_hours`` are late.
     """
     start = F.col("date_of_transaction").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", start, F.col("loaded_at"))
+    micros = micros_between(start, F.col("loaded_at"))
     hour = 3_600_000_000
     delay = F.call_function("div", micros - F.pmod(micros, F.lit(hour)), F.lit(hour))
     late = delay > F.lit(late_after_hours)
@@ -498,11 +507,6 @@ def run_monthly_units_report(spark: SparkSession, root: str, out_dir: str | None
     return _publish(report, "monthly_units", ["year", "month", "units_text"], out_dir)
 
 
-def monthly_revenue_query(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly revenue without writing anything (for quick looks and smoke checks)."""
-    return monthly_revenue(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
-
-
 def approx_top_selling_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products selling more than ``share`` of all units, with their unit counts.
 

@@ -1,7 +1,7 @@
 """Declared schemas of the raw tables and of the typed tables built from them.
 
-Tables are always read with these schemas, never inferred, so a file whose
-columns drift fails loudly at the scan instead of silently changing types.
+Tables are always read with these schemas, never inferred, so a column whose type
+has drifted fails at the scan; a column that a file lacks reads as NULL.
 Every column is nullable and no key is enforced.
 """
 

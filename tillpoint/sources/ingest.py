@@ -13,7 +13,7 @@ itself, so a validation report costs no extra pass over the data.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -28,15 +28,27 @@ from tillpoint.sources.tables import ensure_table
 LEDGER = "_batches"
 REPORTS = "_reports"
 
+FILES_PER_PARTITION = 4
+"""Files that one batch adds to a table partition at most."""
+
 _LEDGER_SCHEMA = StructType(
     [StructField("batch_id", StringType(), False), StructField("loaded_at", TimestampType(), False)]
 )
 
 
 def batch_fingerprint(df: DataFrame) -> str:
-    """A batch id derived from the files a DataFrame reads."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
+    """A batch id from path, size and modification time of the files a DataFrame reads.
+
+    A new file under an old name therefore is a new batch.  Data that doesn't
+    come straight from files has no such identity; its caller must name it.
+    """
+    facts = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
+    try:
+        files = df.select(F.xxhash64(*facts).alias("file")).distinct()
+    except AnalysisException as error:
+        raise ValueError("this batch isn't read from files; pass a batch_id") from error
+    count, total = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{count} {total}".encode()).hexdigest()[:16]
 
 
 def batch_loaded(spark: SparkSession, table: str, batch_id: str) -> bool:
@@ -71,13 +83,16 @@ def append_batch_once(
     partition_by: Sequence[tuple[str, Column]] = (),
     checks: dict[str, Column] | None = None,
     keep: Sequence[str] | None = None,
+    report: Callable[[dict], object] | None = None,
 ) -> tuple[bool, dict]:
     """Append ``df`` to the Parquet table at ``table`` as one batch, unless already loaded.
 
     ``partition_by`` holds (name, column) pairs added as partition columns; ``checks`` are
     named boolean row conditions whose true-counts are observed during the
-    write; ``keep`` names the columns written (all by default).  Returns
-    (loaded, counts), loaded False when the batch was skipped.
+    write; ``keep`` names the columns written (all by default).  ``report`` gets
+    the counts once the rows are written and before the batch is recorded, so
+    a recorded batch always has its report.  Returns (loaded, counts), loaded
+    False when the batch was skipped.
     """
     spark = df.sparkSession
     batch_id = batch_id or batch_fingerprint(df)
@@ -94,6 +109,10 @@ def append_batch_once(
     parts = [*_named(partition_by).keys(), "batch_id"]
     if keep is not None:
         out = out.select(*keep, *parts)
+    if partition_by:
+        # One partition's rows meet in a few tasks, so it gets a few files; a busy one still spreads.
+        spread = F.pmod(F.xxhash64(*out.columns), F.lit(FILES_PER_PARTITION))
+        out = out.repartition(*[F.col(name) for name, _ in partition_by], spread)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -102,6 +121,8 @@ def append_batch_once(
     )
     if obs is not None:
         counts = dict(obs.get)
+    if report is not None:
+        report(counts)
     _record_batch(spark, table, batch_id)
     return True, counts
 
@@ -110,11 +131,16 @@ def _named(cols: Sequence[tuple[str, Column]]) -> dict[str, Column]:
     return {name: c for name, c in cols}
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType, partition_cols: StructType | None = None) -> DataFrame:
-    """Read a batch-partitioned table back with its declared columns only."""
+def read_batches(
+    spark: SparkSession, table: str, schema: StructType, partition_cols: StructType | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Read a batch-partitioned table, or one batch of it, with its declared columns only."""
     extra = list(partition_cols.fields) if partition_cols else []
     full = StructType([*schema.fields, *extra, StructField("batch_id", StringType(), True)])
-    return spark.read.schema(full).parquet(table).select(*schema.fieldNames())
+    rows = spark.read.schema(full).parquet(table)
+    if batch_id is not None:
+        rows = rows.filter(F.col("batch_id") == batch_id)
+    return rows.select(*schema.fieldNames())
 
 
 def unknown_id(facts: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Reads always pass the declared schema, so column pruning and filter pushdown
-reach the Parquet scan and a drifted file fails instead of changing types.
+reach the Parquet scan and a file whose types have drifted fails; a column
+that a file lacks reads as NULL.
 """
 
 from __future__ import annotations
@@ -25,11 +26,6 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Give a DataFrame exactly the declared columns and types, in declared order."""
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create the Parquet table at ``path`` empty when it does not exist yet.
 
