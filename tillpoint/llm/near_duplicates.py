@@ -5,9 +5,10 @@
    its exponent to a base just above 1.  Sketches of parts merge by maximum.
 2. Documents with equal sets become one class.  Registers are read in bands;
    classes that agree on a whole band meet in a bucket.
-3. In every bucket a few leaders are compared with the other members, round
-   after round, until all members that are left belong to one component.  A
-   bucket of near copies is settled by its first leader, however large it is.
+3. In every bucket the first class is compared with all others, which settles
+   most of a bucket of near copies, however large it is.  Classes that are still
+   apart from others of their bucket meet in an exact join on their rarest
+   shingles, so no link is lost and no bucket is expanded into all its pairs.
 4. A pair's similarity is first estimated from both sketches by maximum
    likelihood.  Pairs that could reach the threshold are verified on full sets.
 
@@ -33,9 +34,6 @@ SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 32, 5
 BASE = 1.001
-LEADERS = 16
-"""Members of a bucket that are compared with the others at once."""
-
 SURE_BELOW = 0.5
 """Estimates under this, over six standard errors below the threshold, need no verification."""
 
@@ -160,6 +158,25 @@ def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFra
     return able.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b")
 
 
+def _close_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs from different components that may be similar, by an exact prefix join on their rarest shingles.
+
+    Shingles that no other class has come first in a class's order of rarity, so
+    a class with many of its own has no room left for enough common ones.
+    """
+    shingles = sets.join(apart, "id").select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    by_class = Window.partitionBy("id")
+    ranked = shingles.join(common, "shingle").withColumn("own", F.col("size") - F.count("*").over(by_class))
+    ranked = ranked.withColumn("at", F.col("own") + F.row_number().over(by_class.orderBy("times", "shingle")))
+    ranked = stored(ranked.where(100 * (F.col("size") - F.col("at") + 1) >= PERCENT * F.col("size")), "rare-shingles")
+    a, b = ranked.alias("a"), ranked.alias("b")
+    room = 1 + F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    able = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    able = able & (room * (100 + PERCENT) >= PERCENT * (F.col("a.size") + F.col("b.size")))
+    return a.join(b, able).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -185,20 +202,14 @@ def find_groups(docs: DataFrame) -> DataFrame:
     links = [copies.where("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))]
     first = members.groupBy("bucket").agg(F.min("id").alias("a"))
     pairs = members.join(first, "bucket").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    waiting = members.join(first, "bucket").where("id <> a").select("bucket", "id")
-    while True:
-        links.append(stored(_verified(pairs, sketches, sets), "links"))
-        labels = stored(connected_components(union_all(links)), "components")
-        named = waiting.join(labels, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        named = stored(named.join(split, "bucket"), "open-buckets")
-        if named.isEmpty():
-            break
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        lead = named.where("component <> low").withColumn("place", place).where(F.col("place") <= LEADERS)
-        lead = lead.select("bucket", F.col("id").alias("a"), F.col("component").alias("of"))
-        pairs = named.join(lead, "bucket").where("component <> of").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        waiting = named.select("bucket", "id").join(lead.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti")
+    links.append(stored(_verified(pairs, sketches, sets), "links"))
+    labels = stored(connected_components(union_all(links)), "components")
+    named = members.join(labels, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(named.join(split, "bucket").select("id", "component").distinct(), "open-classes")
+    more = stored(_verified(_close_pairs(apart, sets), sketches, sets), "links")
+    if not more.isEmpty():
+        labels = stored(connected_components(union_all([*links, more])), "components")
     result = sketched.select("doc_id", "n_shingles").join(labels, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
