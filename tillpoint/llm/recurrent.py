@@ -25,6 +25,9 @@ LANES = 512
 WINDOW = 16
 """Words after which training cuts back-propagation."""
 
+STEPS = 250
+"""Training steps that a batch of documents should at least allow; smaller batches run in fewer lanes."""
+
 RATE = 0.01
 """Learning rate at the start of a batch of documents; it falls to 0 towards the end."""
 
@@ -84,7 +87,8 @@ def run(model: dict[str, np.ndarray], docs: list[np.ndarray], moments: list | No
     if not docs:
         return scores
     lengths = [len(doc) for doc in docs]
-    lane, start = lanes(lengths, min(LANES, len(docs)))
+    most = LANES if moments is None else min(LANES, max(16, sum(lengths) // (WINDOW * STEPS)))
+    lane, start = lanes(lengths, min(most, len(docs)))
     count, ends = int(lane.max()) + 1, start + np.array(lengths)
     last = np.zeros(count, dtype=np.int64)
     np.maximum.at(last, lane, ends)
@@ -103,11 +107,11 @@ def run(model: dict[str, np.ndarray], docs: list[np.ndarray], moments: list | No
     state = np.zeros((count, HIDDEN), dtype=np.float32)
     for at in range(0, steps, WINDOW):
         part = slice(at, at + WINDOW), slice(0, int((last > at).sum()))
-        state = _window(model, source[part], target[part], owner[part], keep[part], state[part[1]], scores, moments, RATE * (1 - at / steps))
+        state = _window(model, source[part], target[part], owner[part], keep[part], state[part[1]], scores, moments, RATE * (1 - at / steps), count)
     return scores
 
 
-def _window(model, source, target, owner, keep, state, scores, moments, rate):
+def _window(model, source, target, owner, keep, state, scores, moments, rate, width):
     """One window of all lanes: add up log-probabilities, take a training step, hand on the states."""
     steps, count = source.shape
     size = HIDDEN
@@ -151,11 +155,11 @@ def _window(model, source, target, owner, keep, state, scores, moments, rate):
                 back[mine] += chances @ model["word"][c].T
     scores += np.bincount(owner.ravel()[real], weights=found, minlength=len(scores))
     if slopes is not None and len(real):
-        _learn(model, slopes, source, real, back, trace, keep, moments, rate)
+        _learn(model, slopes, source, real, back, trace, keep, moments, rate, width)
     return state
 
 
-def _learn(model, slopes, source, real, back, trace, keep, moments, rate):
+def _learn(model, slopes, source, real, back, trace, keep, moments, rate, width):
     """Back-propagation through the window's steps and one step of Adam."""
     steps, count = source.shape
     size = HIDDEN
@@ -189,7 +193,7 @@ def _learn(model, slopes, source, real, back, trace, keep, moments, rate):
     moments[0] += 1
     rate *= np.sqrt(1 - 0.99 ** moments[0]) / (1 - 0.9 ** moments[0])
     for name, part in model.items():
-        slope = slopes[name] / (WINDOW * LANES)
+        slope = slopes[name] / (WINDOW * width)
         first, second = moments[1][name], moments[2][name]
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
