@@ -120,7 +120,8 @@ def read_token_files(shards: DataFrame) -> DataFrame:
     base = F.sum("n_tokens").over(Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = shards.select("part", "number", "n_tokens").select("part", "number", (base - F.col("n_tokens")).alias("base"))
     listed = shards.join(placed, ["part", "number"]).select("path", "base", "doc_ids", "lengths")
-    listed = listed.repartition(F.col("path"))
+    # A given number keeps Spark from merging these few but heavy rows into one task.
+    listed = listed.repartition(int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
