@@ -139,6 +139,19 @@ def distinct_order_dates(raw: DataFrame) -> DataFrame:
     return raw.select("order_date").distinct().orderBy(F.col("order_date").asc_nulls_last())
 
 
+def order_date_texts(raw: DataFrame) -> DataFrame:
+    """Every distinct text of both date columns, its number of rows and the date it is read as.
+
+    Shows which layouts cleaning turns into NULL.  Both columns come from one
+    scan: each row adds one text per column, summed in each task first.
+    """
+    texts = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_text")) for name in ("order_date", "signup_date")
+    ]))
+    counts = raw.select(texts).groupBy("column_name", "raw_text").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("parsed_date", parse_date_by_shape("raw_text"))
+
+
 def parse_order_dates(raw: DataFrame) -> DataFrame:
     return raw.select("order_id", parse_date_by_shape("order_date").alias("order_date"))
 
@@ -295,6 +308,10 @@ def run_null_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
     return null_invalid_dates(_raw(spark, root))
 
 
+def run_order_date_texts(spark: SparkSession, root: str) -> DataFrame:
+    return order_date_texts(_raw(spark, root))
+
+
 def run_distinct_order_dates(spark: SparkSession, root: str) -> DataFrame:
     return distinct_order_dates(_raw(spark, root))
 

@@ -70,6 +70,15 @@ NULL_INVALID_DATES_SQL = "SELECT order_id, CASE WHEN order_date = '2023-13-01' T
 
 DISTINCT_ORDER_DATES_SQL = "SELECT DISTINCT order_date FROM raw_orders ORDER BY order_date ASC NULLS LAST"
 
+ORDER_DATE_TEXTS_SQL = f"""
+WITH t AS (
+  SELECT 'order_date' AS column_name, order_date AS raw_text FROM raw_orders
+  UNION ALL SELECT 'signup_date', signup_date FROM raw_orders
+),
+c AS (SELECT column_name, raw_text, COUNT(*) AS rows FROM t GROUP BY 1, 2)
+SELECT column_name, raw_text, rows, {_date('raw_text')} AS parsed_date FROM c
+"""
+
 PARSE_ORDER_DATES_SQL = f"SELECT order_id, {_date('order_date')} AS order_date FROM raw_orders"
 
 PARSE_SIGNUP_DATES_SQL = f"SELECT order_id, {_date('signup_date')} AS signup_date FROM raw_orders"

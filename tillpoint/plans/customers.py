@@ -285,6 +285,23 @@ def repeat_customers_by_mall(invoices: DataFrame) -> DataFrame:
     ).orderBy(_desc("pct_repeat"), _asc("shopping_mall"))
 
 
+def basket_category_pairs(invoices: DataFrame) -> DataFrame:
+    """How many baskets hold both of two categories; a basket is what one customer buys on one day.
+
+    A basket is reduced to its set of categories, of which there are few, so a
+    busy customer's day never grows beyond that.
+    """
+    known = invoices.dropna(subset=["customer_id", "invoice_date", "category"])
+    baskets = known.groupBy("customer_id", "invoice_date").agg(F.collect_set("category").alias("all"))
+    first = baskets.where(F.size("all") > 1).select("all", F.explode("all").alias("category_a"))
+    pairs = first.select("category_a", F.explode(F.filter("all", lambda c: c > F.col("category_a"))).alias("category_b"))
+    return pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+
+def run_basket_category_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return basket_category_pairs(_invoices(spark, root))
+
+
 def run_spend_by_mall(spark: SparkSession, root: str) -> DataFrame:
     return spend_by_mall(_invoices(spark, root))
 

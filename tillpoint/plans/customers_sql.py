@@ -176,3 +176,13 @@ SELECT shopping_mall, customers, repeat_customers,
 FROM m
 ORDER BY pct_repeat DESC NULLS FIRST, shopping_mall ASC NULLS LAST
 """
+
+BASKET_CATEGORY_PAIRS_SQL = """
+WITH b AS (
+  SELECT DISTINCT customer_id, invoice_date, category FROM mall_invoices
+  WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND category IS NOT NULL
+)
+SELECT x.category AS category_a, y.category AS category_b, COUNT(*) AS baskets
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.invoice_date = y.invoice_date AND x.category < y.category
+GROUP BY 1, 2
+"""
