@@ -26,7 +26,7 @@ PAIRS = [
 
 # Reports whose row order is fully determined by their sort keys.
 ORDERED = {
-    "preview_products", "profit_by_category", "stock_by_product", "top_store_category_profit",
+    "preview_products", "preview_stores", "preview_sales", "preview_inventory", "profit_by_category", "stock_by_product", "top_store_category_profit",
     "revenue_by_location", "monthly_revenue_report", "monthly_units_report", "top_store_product_revenue",
     "top_store_category_revenue", "top_inventory_cost", "store_inventory_share", "top_products_by_profit",
     "top_products_by_revenue", "category_averages", "apps_per_category", "apps_per_genre", "top_categories",

@@ -396,6 +396,21 @@ def run_preview_products(spark: SparkSession, root: str) -> DataFrame:
     return preview(read_raw(spark, root, "toy_products"), 10)
 
 
+def run_preview_stores(spark: SparkSession, root: str) -> DataFrame:
+    """First ten raw store rows in a fixed order."""
+    return preview(read_raw(spark, root, "toy_stores"), 10)
+
+
+def run_preview_sales(spark: SparkSession, root: str) -> DataFrame:
+    """First ten raw sale rows in a fixed order."""
+    return preview(read_raw(spark, root, "toy_sales"), 10)
+
+
+def run_preview_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """First ten raw inventory rows in a fixed order."""
+    return preview(read_raw(spark, root, "toy_inventory"), 10)
+
+
 def run_total_revenue(spark: SparkSession, root: str) -> DataFrame:
     return total_revenue(*_tables(spark, root, "toy_sales", "toy_products", "toy_stores"))
 

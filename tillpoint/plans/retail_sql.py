@@ -11,6 +11,24 @@ ORDER BY product_id ASC NULLS LAST, product_name ASC NULLS LAST, product_categor
 LIMIT 10
 """
 
+PREVIEW_STORES_SQL = """
+SELECT * FROM toy_stores
+ORDER BY ALL ASC NULLS LAST
+LIMIT 10
+"""
+
+PREVIEW_SALES_SQL = """
+SELECT * FROM toy_sales
+ORDER BY ALL ASC NULLS LAST
+LIMIT 10
+"""
+
+PREVIEW_INVENTORY_SQL = """
+SELECT * FROM toy_inventory
+ORDER BY ALL ASC NULLS LAST
+LIMIT 10
+"""
+
 TOTAL_REVENUE_SQL = f"""
 SELECT CAST(SUM(p.product_price * s.units_sold) AS DECIMAL(19,2)) AS revenue
 FROM toy_sales s JOIN {_P} p ON s.product_id = p.product_id JOIN toy_stores st ON s.store_id = st.store_id
