@@ -210,6 +210,29 @@ def test_stream_restart_does_not_double_count(spark, scratch):
     assert sum(r.invoices for r in first) == read_raw(spark, root, "mall_invoices").count()
 
 
+def test_streams_go_on_with_new_files_after_a_restart(spark, scratch):
+    root = data_dir("sf0.001")
+    keys, values = ["shopping_mall", "year"], ["orders", "revenue", "invoices"]
+    invoices = read_raw(spark, root, "mall_invoices")
+    source, changelog, ckpt = f"{scratch}/in", f"{scratch}/changes", f"{scratch}/ckpt"
+    for arrived in (1, 2):
+        invoices.repartition(3).write.mode("append").parquet(source)
+        jobs._run(jobs.stream_spend_by_mall(spark, source, changelog, ckpt, files_per_trigger=2))
+        totals = jobs.current_totals(spark, changelog, keys, values)
+        expected = invoices.groupBy("shopping_mall", F.year("invoice_date").alias("year")).agg(
+            (arrived * F.sum("quantity")).alias("orders"), (arrived * F.count("*")).alias("invoices")
+        )
+        assert set(totals.select(*keys, "orders", "invoices").collect()) == set(expected.select(*keys, "orders", "invoices").collect())
+    assert spark.read.parquet(changelog).select("batch_id").distinct().count() == 4
+
+    orders = read_raw(spark, root, "raw_orders")
+    source, table, ckpt = f"{scratch}/orders", f"{scratch}/clean", f"{scratch}/clean-ckpt"
+    for arrived in (1, 2):
+        orders.repartition(2).write.mode("append").parquet(source)
+        jobs._run(jobs.stream_clean_orders(spark, source, table, ckpt, files_per_trigger=1))
+        assert spark.read.parquet(table).count() == arrived * orders.count()
+
+
 def test_late_lines_go_to_side_table(spark, scratch):
     root = data_dir("sf0.01")
     side, totals = jobs.stream_daily_store_units(

@@ -12,6 +12,7 @@ Every job takes the location of its source, its output and its checkpoint as
 arguments, and ``run_*`` jobs place them in a fresh folder under the shared
 checkpoint folder.  ``trigger(availableNow=True)`` processes what has arrived
 and stops, which suits scheduled runs; drop it to run continuously.
+``files_per_trigger`` bounds a micro-batch, so that a backlog is worked off in parts.
 """
 
 from __future__ import annotations
@@ -90,10 +91,11 @@ def _aggregate_to_changelog(agg: DataFrame, changelog: str, checkpoint: str, onc
 
 
 def stream_clean_orders(
-    spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clean raw orders as they arrive and append them to the cleaned table."""
-    raw = read_stream(spark, source, RAW_ORDERS)
+    raw = read_stream(spark, source, RAW_ORDERS, files_per_trigger)
     writer = (
         clean_orders(raw)
         .writeStream.format("parquet")
@@ -123,13 +125,14 @@ def stream_monthly_revenue(
     changelog: str,
     checkpoint: str,
     once: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep revenue per transaction month current; late lines count in their own month.
 
     Products and stores are fixed lookups joined to every micro-batch (broadcast
     after a size check).  State holds one running sum per month.
     """
-    sales = read_stream(spark, source, TOY_SALES).select("date_of_transaction", "store_id", "product_id", "units_sold")
+    sales = read_stream(spark, source, TOY_SALES, files_per_trigger).select("date_of_transaction", "store_id", "product_id", "units_sold")
     priced = lookup_join(sales, typed_products(products).select("product_id", "product_price"), "product_id")
     known = lookup_join(priced, stores.select("store_id"), "store_id")
     agg = known.groupBy(
@@ -163,6 +166,7 @@ def stream_daily_store_units(
     checkpoint: str,
     late_after_hours: int = LATE_AFTER_HOURS,
     once: bool = True,
+    files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Daily units per store from the sales stream; too-late lines go to a side table.
 
@@ -171,7 +175,7 @@ def stream_daily_store_units(
     in.  Two queries share the source: one appends too-late lines unchanged
     to ``late_table``, the other keeps per-store, per-day totals of the rest.
     """
-    sales = read_stream(spark, source, TOY_SALES)
+    sales = read_stream(spark, source, TOY_SALES, files_per_trigger)
     late = too_late(late_after_hours)
     side = sales.filter(late).writeStream.format("parquet").outputMode("append").option("path", late_table).option(
         "checkpointLocation", f"{checkpoint}/late"
@@ -201,10 +205,11 @@ def run_stream_daily_store_units(spark: SparkSession, root: str, out_dir: str |
 
 
 def stream_spend_by_mall(
-    spark: SparkSession, source: str, changelog: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, changelog: str, checkpoint: str, once: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep spend per shopping mall and invoice year current as invoices stream in."""
-    invoices = read_stream(spark, source, MALL_INVOICES)
+    invoices = read_stream(spark, source, MALL_INVOICES, files_per_trigger)
     agg = invoices.groupBy("shopping_mall", F.year("invoice_date").alias("year")).agg(
         F.sum("quantity").cast("bigint").alias("orders"),
         to_money(F.sum("price")).alias("revenue"),
