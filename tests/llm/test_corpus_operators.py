@@ -196,12 +196,13 @@ def test_similarity_is_estimated_from_merged_sketches():
 def test_repeated_lines_equal_brute_force(spark, empty):
     line = prose(60, 40)
     texts = [*odd_texts(), (40, f"{line}\n\n{line} extra"), (41, line.replace("w1", "v1", 1) + "\nfresh words\nFRESH  words"), (42, "\n".join(prose(n, 3, 6) for n in range(40)))]
+    texts.append((43, "the shop opens at nine on every working day\nthe shop opens at ten on every working day"))
     rows, seen, expected = {(i is not None, i or 0, text): text for i, text in texts}, [], {}
     for key in sorted(rows, key=lambda k: (k[0], k[1])):
         for n, one in enumerate((rows[key] or "").split("\n")):
             own = frozenset(w for w in re.split(r"[ \t\r\x0b\f]+", one.lower()) if w)
             if own:
-                if any(100 * len(own & other) >= 90 * len(own | other) for other in seen):
+                if any(100 * len(own & other) >= 75 * len(own | other) for other in seen):
                     expected.setdefault(str(key[1] if key[0] else None), set()).add(n)
                 seen.append(own)
     docs = documents(spark, texts)
@@ -209,7 +210,7 @@ def test_repeated_lines_equal_brute_force(spark, empty):
     got = {}
     for r in repeated.collect():
         got.setdefault(str(r.doc_id), set()).add(r.line)
-    assert got == expected
+    assert got == expected and got["43"] == {1}
     cleaned = line_dedup.remove_lines(docs, repeated)
     assert cleaned.columns == docs.columns
     assert cleaned.where("doc_id = 41").first().text == "fresh words"
