@@ -238,6 +238,16 @@ def test_model_scores_held_out_texts_better_than_word_shares(spark, docs, empty)
     assert language_model.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_model_learns_rare_words_too(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts of two vocabularies; each of their 6,000 words is less than a 5,000th of all.
+    speak = lambda n: " ".join(f"{'ab'[n % 2]}{word}" for word in prose(n, 300, 3000).split())
+    rows = language_model.score_documents(documents(spark, [(n, speak(n)) for n in range(1200)]), F.col("doc_id") % 7 == 2).collect()
+    held = [r for r in rows if r.held_out]
+    assert sum(r.score - r.base_score for r in held) > 0.15 * sum(r.n_tokens for r in held)
+
+
 def test_quality_limits_follow_the_source(spark, docs, empty):
     plain = [(n, prose(n, 90)) for n in range(300)]
     junk = [(900 + n, " ".join(f"{w}$$$#" for w in prose(n, 90).split())) for n in range(6)]

@@ -1,15 +1,17 @@
 """Scoring documents with a language model trained on the corpus itself.
 
 1. Words of all training documents are counted, summed within each task first.
+   Every word of them becomes a word of the model, whatever their number.
 2. Every task trains a copy of a recurrent model (see ``recurrent``) on its own
-   training documents; copies are averaged in a tree, a few per task at a time.
-   This repeats over disjoint parts of the documents, so that together the
-   rounds read every training document once.
-3. Every document is scored whole.  Frequent words have predictions of their
-   own; all others are predicted as one class and share it by their counts.
-
-Counts of the ``FREQUENT`` most frequent words are sent to all tasks.  Rarer
-words are looked up by a join, whatever their number.
+   training documents.  Copies send the vectors that they changed, which are
+   averaged by how much each copy learned of them.  This repeats over disjoint
+   parts of the documents, so that together the rounds read every training
+   document once.
+3. Every document is scored whole.  Words that training never saw share the
+   weight of one unseen word.
+
+Tasks know words by 64-bit hashes.  Counts, tree and model take some 100 bytes
+per distinct word in every task, and 140 more in one that trains.
 """
 
 from __future__ import annotations
@@ -17,26 +19,22 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm import recurrent
 from tillpoint.llm.common import read_table, stored
-
-FREQUENT = 100_000
-"""Words whose counts every task holds."""
+from tillpoint.llm.rolling import RollingHash
 
 ROUNDS = 2
 """Times that the copies are averaged."""
 
-TOGETHER = 16
-"""Copies that one task averages."""
+BLOCK = 4096
+"""Vectors that are averaged together."""
 
 END = b""
 """The token after every document's last word."""
@@ -49,6 +47,13 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash per word."""
+    line = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
+    ends = np.flatnonzero(line == 32) + 1
+    return RollingHash(line).of(np.append(0, ends[:-1]), ends)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
@@ -66,59 +71,83 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield passed_on()
 
 
-class Lexicon:
-    """What tasks know of the words: counts of the frequent ones, and the totals."""
-
-    def __init__(self, frequent: list[tuple[bytes, int]], tokens: int, distinct: int) -> None:
-        self.number = {word: n for n, (word, _) in enumerate(frequent)}
-        self.tokens, self.distinct = tokens, distinct
-        self.logs = np.append([self.log(count) for _, count in frequent], 0.0)
-        own = 10.0 ** self.logs[: min(len(frequent), recurrent.VOCABULARY)]
-        self.shares = np.zeros(recurrent.VOCABULARY + 1)
-        self.shares[: len(own)] = own
-        self.shares[-1] = max(1 - own.sum(), 1e-12)
-
-    def log(self, count: int) -> float:
-        """Decimal logarithm of the share of a word counted so often; words never seen count 0."""
-        return math.log10((count + 1) / (self.tokens + self.distinct + 1))
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of a document's words by frequency, len(number) for all that aren't frequent, with the end mark."""
-        return np.fromiter(map(self.number.get, [*words, END], repeat(len(self.number))), dtype=np.int32, count=len(words) + 1)
-
-
-def _average(models: list[tuple[float, bytes]]) -> tuple[float, bytes]:
-    total = sum(weight for weight, _ in models)
-    flat = sum(np.frombuffer(model, dtype=np.float32).astype(np.float64) * (weight / total) for weight, model in models)
-    return total, flat.astype(np.float32).tobytes()
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            codes = word_codes(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), batch.column(1)], ["code", "count"])
 
 
-def _average_rows(rows: pd.DataFrame) -> pd.DataFrame:
-    weight, model = _average(list(zip(rows["weight"], rows["model"])))
-    return pd.DataFrame({"part": [rows["part"].iloc[0]], "weight": [weight], "model": [model]})
+class Lexicon:
+    """What tasks know of the words: their numbers by frequency, shares and places in the model's tree.
 
+    The number after the last word's stands for all words that training never saw.
+    """
 
-def train(texts: DataFrame, lexicon, start: bytes) -> bytes:
-    """One round: every task learns from its texts beginning at ``start``, and the results are averaged."""
+    def __init__(self, codes: np.ndarray, counts: np.ndarray) -> None:
+        order = np.lexsort((codes, -counts))
+        self.size, self.tokens = len(codes), int(counts.sum())
+        weights = np.append(counts[order] + 1, 1)
+        self.logs = np.log10(weights / weights.sum())
+        self.tree = recurrent.Tree(weights)
+        by_code = np.argsort(codes[order])
+        self.codes, self.places = codes[order][by_code], by_code.astype(np.int32)
+
+    def numbers(self, text: bytes | None) -> np.ndarray:
+        """Numbers of a text's words and its end mark."""
+        codes = word_codes([*words_of(text or b""), END])
+        if not self.size:
+            return np.zeros(len(codes), dtype=np.int32)
+        at = np.minimum(np.searchsorted(self.codes, codes), self.size - 1)
+        return np.where(self.codes[at] == codes, self.places[at], self.size).astype(np.int32)
+
+
+def _average(blocks: pd.DataFrame) -> pd.DataFrame:
+    """One block's vectors, each averaged over the copies that changed it."""
+    read = lambda column, kind: [np.frombuffer(data, dtype=kind) for data in blocks[column]]
+    rows, weights = np.concatenate(read("rows", np.int64)), np.concatenate(read("weights", np.float32)).astype(np.float64)
+    vectors = np.concatenate(read("vectors", np.float16)).reshape(len(rows), -1)
+    order = np.argsort(rows, kind="stable")
+    rows, firsts = np.unique(rows[order], return_index=True)
+    total = np.add.reduceat(vectors[order] * weights[order, None], firsts) / np.add.reduceat(weights[order], firsts)[:, None]
+    return pd.DataFrame({
+        "part": blocks["part"].iloc[:1], "block": blocks["block"].iloc[:1], "rows": [rows.tobytes()],
+        "weights": [b""], "vectors": [total.astype(np.float16).tobytes()],
+    })
+
+
+def train(texts: DataFrame, lexicon, words: int, start: dict[str, np.ndarray] | None) -> dict[str, np.ndarray]:
+    """One round: every task learns from its texts beginning at ``start``, and the results are averaged.
+
+    Without a start, tasks draw the same untrained model of so many words themselves.
+    """
     first = texts.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, moments, weight = recurrent.unpack(first.value), [], 0
+        model, moments, read = None, [], 0
         for batch in batches:
-            docs = [lexicon.value.numbers(words_of(text.as_py() or b"")) for text in batch.column(1)]
-            recurrent.run(model, [np.minimum(doc, recurrent.VOCABULARY) for doc in docs], moments)
-            weight += sum(map(len, docs))
-        if weight:
-            part = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([float(weight)]), pa.array([recurrent.pack(model)])], ["part", "weight", "model"])
-
-    schema = "part long, weight double, model binary"
-    models = stored(texts.mapInArrow(learn, schema), "language-models")
-    while models.count() > TOGETHER:
-        models = models.withColumn("part", F.floor(F.col("part") / TOGETHER)).groupBy("part").applyInPandas(_average_rows, schema)
-        models = stored(models, "language-models")
-    found = [(row.weight, bytes(row.model)) for row in models.orderBy("part").collect()]
-    return _average(found)[1] if found else start
+            docs = [lexicon.value.numbers(text.as_py()) for text in batch.column(1)]
+            if docs:
+                model = model or recurrent.unpack(first.value or recurrent.new_model(words), lexicon.value.tree)
+                recurrent.run(model, docs, moments)
+                read += sum(map(len, docs))
+        if not read:
+            return
+        for part, (rows, weights, vectors) in recurrent.learned(model, moments, read).items():
+            blocks, firsts = np.unique(rows // BLOCK, return_index=True)
+            cut = lambda values: pa.array([piece.tobytes() for piece in np.split(values, firsts[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(blocks)), pa.array(blocks), cut(rows), cut(weights), cut(vectors.astype(np.float16))],
+                ["part", "block", "rows", "weights", "vectors"],
+            )
+
+    schema = "part string, block long, rows binary, weights binary, vectors binary"
+    model = start or recurrent.new_model(words)
+    for block in texts.mapInArrow(learn, schema).groupBy("part", "block").applyInPandas(_average, schema).collect():
+        rows = np.frombuffer(block.rows, dtype=np.int64)
+        model[block.part][rows] = np.frombuffer(block.vectors, dtype=np.float16).reshape(len(rows), -1)
+    first.destroy()
+    return model
 
 
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
@@ -133,51 +162,33 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where("not held_out").select("doc_id", "text")
-    counts = stored(training.mapInArrow(_count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    lexicon = spark.sparkContext.broadcast(Lexicon([(bytes(row.word), row["count"]) for row in frequent], tokens, distinct))
+    counts = training.mapInArrow(_count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    found = counts.mapInArrow(_coded, "code long, count long").toArrow()
+    known = Lexicon(found["code"].to_numpy().view(np.uint64), found["count"].to_numpy())
+    lexicon = spark.sparkContext.broadcast(known)
 
-    model = recurrent.pack(recurrent.new_model(lexicon.value.shares))
+    model = None
     for number in range(ROUNDS):
         part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == number
-        model = train(training.where(part), lexicon, model)
+        model = train(training.where(part), lexicon, known.size + 1, model)
     trained = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, network = lexicon.value, recurrent.unpack(trained.value)
-        row = TaskContext.get().partitionId() << 40
-        names = ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "model", "rare"]
-        rest = math.log10(known.shares[-1])
+        known, network = lexicon.value, None
         for batch in batches:
-            texts = [words_of(text.as_py() or b"") for text in batch.column(1)]
-            numbers = [known.numbers(words) for words in texts]
-            logs = recurrent.run(network, [np.minimum(doc, recurrent.VOCABULARY) for doc in numbers]) / math.log(10)
-            base = [float(known.logs[doc].sum()) for doc in numbers]
-            logs += [float((known.logs[doc] - rest)[doc >= recurrent.VOCABULARY].sum()) for doc in numbers]
-            rare = [[words[n] for n in np.flatnonzero(doc[:-1] == len(known.number))] for words, doc in zip(texts, numbers)]
+            network = network or recurrent.unpack(trained.value, known.tree, np.float16)
+            numbers = [known.numbers(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0), batch.column(2),
-                pa.array(map(len, numbers), pa.int64()), pa.array([len(n) - len(r) for n, r in zip(numbers, rare)], pa.int64()),
-                pa.array(base, pa.float64()), pa.array(logs, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-            ], names)
-            row += len(texts)
+                batch.column(0), batch.column(2), pa.array(map(len, numbers), pa.int64()),
+                pa.array([int((doc < known.size).sum()) for doc in numbers], pa.int64()), pa.array([known.tokens] * len(numbers), pa.int64()),
+                pa.array([float(known.logs[doc].sum()) for doc in numbers], pa.float64()),
+                pa.array(recurrent.run(network, numbers) / math.log(10), pa.float64()),
+            ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    scored = stored(texts.mapInArrow(
-        score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, base double, model double, rare array<binary>"
+    return stored(texts.mapInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ), "scored-texts")
-    words = scored.select("row", F.explode("rare").alias("word")).groupBy("row", F.xxhash64("word").alias("word")).agg(F.count("*").alias("times"))
-    seen = counts.select(F.xxhash64("word").alias("word"), "count")
-    log = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1)))
-    rare = words.join(seen, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * log).alias("rare_log"), F.sum(F.when(F.col("count").isNotNull(), F.col("times"))).alias("rare_known")
-    )
-    more = lambda column, rest: F.col(column) + F.coalesce(rest, F.lit(0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", more("n_frequent", "rare_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        more("base", "rare_log").alias("base_score"), more("model", "rare_log").alias("score"),
-    )
 
 
 def run_score_documents(spark: SparkSession, folder: str) -> DataFrame:

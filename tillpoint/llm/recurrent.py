@@ -4,23 +4,20 @@ Many documents run side by side, one per lane; a lane that ends a document goes
 on with the next from an empty state.  Training cuts back-propagation at the
 window, while states carry over, so every prediction sees the document so far.
 
-The next word is predicted in two steps: its class, then the word within the
-class.  Words outside the vocabulary share one class of their own, whose words
-keep the shares that the caller gives them.
+Every word has a vector as context and is predicted by its own path through a
+Huffman tree of all words, one yes-or-no decision per node.  A prediction takes
+some dozen decisions, and their number grows with the logarithm of the
+vocabulary.  An untrained model predicts each word with its share.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
 import numpy as np
 
 HIDDEN = 16
-CLASSES = 32
-CLASS_WORDS = 32
-VOCABULARY = CLASSES * CLASS_WORDS
-"""Words with predictions of their own; number VOCABULARY stands for all others."""
-
 LANES = 512
 WINDOW = 16
 """Words after which training cuts back-propagation."""
@@ -32,41 +29,77 @@ RATE = 0.01
 """Learning rate at the start of a batch of documents; it falls to 0 towards the end."""
 
 
-def new_model(shares: np.ndarray, seed: int = 5) -> dict[str, np.ndarray]:
-    """A model that predicts every word with its share: one per vocabulary word, then that of all others."""
+TABLE_RATE = 0.3
+"""Learning rate of the words' and nodes' vectors at the start of a batch."""
+
+CAUTION = {"embed": 0.001, "node": 0.1}
+"""Squared slopes that every vector starts with; the more, the less a few occurrences move it."""
+
+CORE = {"input": (HIDDEN, 3 * HIDDEN), "gates": (HIDDEN, 2 * HIDDEN), "change": (HIDDEN, HIDDEN), "bias": (3 * HIDDEN,)}
+"""Parts that all words share."""
+
+
+class Tree:
+    """The Huffman tree of words numbered from the heaviest to the lightest.
+
+    ``up`` has the parent of every word, then of every node, times two, plus the
+    side; the root has -1.  ``odds`` has the logarithm of each node's odds.
+    """
+
+    def __init__(self, weights: np.ndarray) -> None:
+        light, self.words = weights.tolist(), len(weights)
+        heavy, odds, up = array("d"), array("f"), array("q", [-1]) * (2 * self.words - 1)
+        word, inner = self.words - 1, 0
+        for node in range(self.words - 1):
+            sides = []
+            for side in (0, 1):
+                if word >= 0 and (inner >= node or light[word] <= heavy[inner]):
+                    sides.append(light[word])
+                    up[word] = 2 * node + side
+                    word -= 1
+                else:
+                    sides.append(heavy[inner])
+                    up[self.words + inner] = 2 * node + side
+                    inner += 1
+            heavy.append(sides[0] + sides[1])
+            odds.append(sides[1] / sides[0])
+        self.up, self.odds = np.array(up, dtype=np.int32), np.log(np.array(odds, dtype=np.float32))
+
+
+def new_model(words: int, seed: int = 5) -> dict[str, np.ndarray]:
+    """An untrained model of so many words, in half precision as it is sent and averaged."""
     random = np.random.default_rng(seed)
-    draw = lambda *shape: random.normal(0, 0.3 / np.sqrt(shape[0]), shape).astype(np.float32)
-    words = np.log(np.maximum(shares[:VOCABULARY], 1e-12)).reshape(CLASSES, CLASS_WORDS)
-    classes = np.append(np.log(np.exp(words).sum(axis=1)), np.log(max(shares[VOCABULARY], 1e-12)))
-    return {
-        "embed": random.normal(0, 0.5, (VOCABULARY + 1, HIDDEN)).astype(np.float32), "input": draw(HIDDEN, 3 * HIDDEN),
-        "gates": draw(HIDDEN, 2 * HIDDEN), "change": draw(HIDDEN, HIDDEN), "bias": np.zeros(3 * HIDDEN, dtype=np.float32),
-        "class": np.zeros((HIDDEN, CLASSES + 1), dtype=np.float32), "class_bias": classes.astype(np.float32),
-        "word": np.zeros((CLASSES, HIDDEN, CLASS_WORDS), dtype=np.float32), "word_bias": words.astype(np.float32),
-    }
+    draw = lambda shape: random.normal(0, 0.3 / np.sqrt(shape[0]), shape) if len(shape) > 1 else np.zeros(shape)
+    core = np.concatenate([draw(shape).ravel() for shape in CORE.values()])
+    embed = random.standard_normal((words, HIDDEN), dtype=np.float32)
+    embed *= 0.5
+    return {"core": core[None].astype(np.float16), "embed": embed.astype(np.float16), "node": np.zeros((words - 1, HIDDEN + 1), dtype=np.float16)}
 
 
-def pack(model: dict[str, np.ndarray]) -> bytes:
-    return np.concatenate([part.ravel() for part in model.values()]).tobytes()
+def unpack(packed: dict[str, np.ndarray], tree: Tree, kind: type = np.float32) -> dict:
+    """A model to run or train; one that only runs can leave its vectors in half precision, without a copy."""
+    flat, at, model = packed["core"][0].astype(np.float32), 0, {"tree": tree}
+    for name, shape in CORE.items():
+        size = int(np.prod(shape))
+        model[name] = flat[at : at + size].reshape(shape)
+        at += size
+    return model | {name: packed[name].astype(kind, copy=kind == np.float32) for name in CAUTION}
 
 
-def unpack(data: bytes) -> dict[str, np.ndarray]:
-    shapes, flat, at, model = new_model(np.ones(VOCABULARY + 1)), np.frombuffer(data, dtype=np.float32), 0, {}
-    for name, part in shapes.items():
-        model[name] = flat[at : at + part.size].reshape(part.shape).copy()
-        at += part.size
-    return model
+def learned(model: dict, moments: list, words: int) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows that training changed, per part of a packed model: their numbers, weights for averaging, and vectors."""
+    core = np.concatenate([model[name].ravel() for name in CORE])[None]
+    found = {"core": (np.zeros(1, dtype=np.int64), np.array([words], dtype=np.float32), core)}
+    for name, least in CAUTION.items():
+        rows = np.flatnonzero(moments[3][name] > np.float32(least))
+        found[name] = rows, moments[3][name][rows] - np.float32(least), model[name][rows]
+    return found
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 def lanes(lengths: list[int], count: int) -> tuple[np.ndarray, np.ndarray]:
     """Lane and first step of every document, the longest placed first, each in the emptiest lane."""
     lane, start = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
@@ -78,8 +111,8 @@ def lanes(lengths: list[int], count: int) -> tuple[np.ndarray, np.ndarray]:
     return lane, start
 
 
-def run(model: dict[str, np.ndarray], docs: list[np.ndarray], moments: list | None = None) -> np.ndarray:
-    """Natural log-probability of each document's numbers; with ``moments`` (Adam's state), also learn from them.
+def run(model: dict, docs: list[np.ndarray], moments: list | None = None) -> np.ndarray:
+    """Natural log-probability of each document's numbers; with ``moments`` (the optimiser's state), also learn from them.
 
     Every document is read whole from its first word to its end mark.
     """
@@ -97,7 +130,7 @@ def run(model: dict[str, np.ndarray], docs: list[np.ndarray], moments: list | No
     steps = int(last[0])
     steps += -steps % WINDOW
     target = np.full((steps, count), -1, dtype=np.int32)
-    source = np.full((steps, count), VOCABULARY, dtype=np.int32)
+    source = np.full((steps, count), model["tree"].words - 1, dtype=np.int32)
     owner = np.zeros((steps, count), dtype=np.int32)
     keep = np.ones((steps, count, 1), dtype=np.float32)
     for number, doc in enumerate(docs):
@@ -107,7 +140,7 @@ def run(model: dict[str, np.ndarray], docs: list[np.ndarray], moments: list | No
     state = np.zeros((count, HIDDEN), dtype=np.float32)
     for at in range(0, steps, WINDOW):
         part = slice(at, at + WINDOW), slice(0, int((last > at).sum()))
-        state = _window(model, source[part], target[part], owner[part], keep[part], state[part[1]], scores, moments, RATE * (1 - at / steps), count)
+        state = _window(model, source[part], target[part], owner[part], keep[part], state[part[1]], scores, moments, 1 - at / steps, count)
     return scores
 
 
@@ -115,7 +148,7 @@ def _window(model, source, target, owner, keep, state, scores, moments, rate, wi
     """One window of all lanes: add up log-probabilities, take a training step, hand on the states."""
     steps, count = source.shape
     size = HIDDEN
-    words = model["embed"][source.ravel()]
+    words = model["embed"].take(source.ravel(), axis=0).astype(np.float32, copy=False)
     inputs = (words @ model["input"] + model["bias"]).reshape(steps, count, 3 * size)
     states = np.empty((steps, count, size), dtype=np.float32)
     trace = []
@@ -130,39 +163,47 @@ def _window(model, source, target, owner, keep, state, scores, moments, rate, wi
 
     real = np.flatnonzero(target.ravel() >= 0)
     hidden, wanted = states.reshape(-1, size)[real], target.ravel()[real]
-    group = np.minimum(wanted // CLASS_WORDS, CLASSES)
-    chances = _log_softmax(hidden @ model["class"] + model["class_bias"])
-    found = chances[np.arange(len(real)), group].astype(np.float64)
-    slopes = {name: np.zeros_like(part) for name, part in model.items()} if moments is not None else None
-    back = np.zeros_like(hidden)
-    if slopes is not None:
-        chances = np.exp(chances)
-        chances[np.arange(len(real)), group] -= 1
-        slopes["class"], slopes["class_bias"] = hidden.T @ chances, chances.sum(axis=0)
-        back += chances @ model["class"].T
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        mine = order[bounds[c] : bounds[c + 1]]
-        if len(mine):
-            some, word, rows = hidden[mine], wanted[mine] % CLASS_WORDS, np.arange(len(mine))
-            chances = _log_softmax(some @ model["word"][c] + model["word_bias"][c])
-            found[mine] += chances[rows, word]
-            if slopes is not None:
-                chances = np.exp(chances)
-                chances[rows, word] -= 1
-                slopes["word"][c], slopes["word_bias"][c] = some.T @ chances, chances.sum(axis=0)
-                back[mine] += chances @ model["word"][c].T
+    hidden = np.append(hidden, np.ones((len(real), 1), dtype=np.float32), axis=1)
+    tree, rows, at = model["tree"], np.arange(len(real)), model["tree"].up[wanted]
+    found, back, decisions = np.zeros(len(real)), np.zeros_like(hidden), []
+    while True:
+        on = np.flatnonzero(at >= 0)
+        if len(on) < len(at):
+            rows, at = rows[on], at[on]
+        if not len(rows):
+            break
+        node, side = at >> 1, (at & 1).astype(np.float32)
+        vectors = model["node"].take(node, axis=0).astype(np.float32, copy=False)
+        chance = _sigmoid((2 * side - 1) * (np.einsum("ij,ij->i", hidden.take(rows, axis=0), vectors) + tree.odds[node]))
+        found[rows] += np.log(np.maximum(chance, 1e-30))
+        if moments is not None:
+            slope = (1 - 2 * side) * (1 - chance)
+            vectors *= slope[:, None]
+            back[rows] += vectors
+            decisions.append((node, rows, slope))
+        at = tree.up[tree.words + node]
     scores += np.bincount(owner.ravel()[real], weights=found, minlength=len(scores))
-    if slopes is not None and len(real):
-        _learn(model, slopes, source, real, back, trace, keep, moments, rate, width)
+    if moments is not None and len(real):
+        _learn(model, hidden, decisions, source, real, back[:, :size], trace, keep, moments, rate, width)
     return state
 
 
-def _learn(model, slopes, source, real, back, trace, keep, moments, rate, width):
-    """Back-propagation through the window's steps and one step of Adam."""
+def _move(model, name, numbers, slopes, moments, rate):
+    """One step of Adagrad, with one sum of squares per vector; ``slopes`` gives the slopes at places of ``numbers``."""
+    order = np.argsort(numbers)
+    numbers = numbers[order]
+    firsts = np.append(0, np.flatnonzero(numbers[1:] != numbers[:-1]) + 1)
+    rows, total = numbers[firsts], np.add.reduceat(slopes(order), firsts)
+    squares = moments[3][name]
+    squares[rows] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+    model[name][rows] -= total * (TABLE_RATE * rate / np.sqrt(squares[rows]))[:, None]
+
+
+def _learn(model, hidden, decisions, source, real, back, trace, keep, moments, rate, width):
+    """Back-propagation through the window's steps, and one step of Adam for the parts that all words share."""
     steps, count = source.shape
     size = HIDDEN
+    slopes = {name: np.zeros_like(model[name]) for name in CORE}
     above = np.zeros((steps * count, size), dtype=np.float32)
     above[real] = back
     above = above.reshape(steps, count, size)
@@ -184,17 +225,19 @@ def _learn(model, slopes, source, real, back, trace, keep, moments, rate, width)
     slopes["bias"] = entry.sum(axis=0)
     slopes["input"] = model["embed"][source.ravel()].T @ entry
     below = entry @ model["input"].T
-    order = np.argsort(source.ravel(), kind="stable")
-    ids, firsts = np.unique(source.ravel()[order], return_index=True)
-    slopes["embed"][ids] = np.add.reduceat(below[order], firsts)
 
     if not moments:
-        moments.extend([0, {n: np.zeros_like(p) for n, p in model.items()}, {n: np.zeros_like(p) for n, p in model.items()}])
+        moments.extend([0, *({name: np.zeros_like(model[name]) for name in CORE} for _ in range(2))])
+        moments.append({name: np.full(len(model[name]), least, dtype=np.float32) for name, least in CAUTION.items()})
+    if decisions:
+        nodes, rows, slope = (np.concatenate(part) for part in zip(*decisions))
+        _move(model, "node", nodes, lambda some: hidden.take(rows[some], axis=0) * slope[some, None], moments, rate)
+    _move(model, "embed", source.ravel(), lambda some: below.take(some, axis=0), moments, rate)
     moments[0] += 1
-    rate *= np.sqrt(1 - 0.99 ** moments[0]) / (1 - 0.9 ** moments[0])
-    for name, part in model.items():
+    rate *= RATE * np.sqrt(1 - 0.99 ** moments[0]) / (1 - 0.9 ** moments[0])
+    for name in CORE:
         slope = slopes[name] / (WINDOW * width)
         first, second = moments[1][name], moments[2][name]
         first += 0.1 * (slope - first)
         second += 0.01 * (slope * slope - second)
-        part -= rate * first / (np.sqrt(second) + 1e-5)
+        model[name] -= rate * first / (np.sqrt(second) + 1e-5)
