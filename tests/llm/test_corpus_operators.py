@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, prose
 from tillpoint.llm import (
@@ -218,8 +219,6 @@ def test_repeated_lines_equal_brute_force(spark, empty):
 
 
 def test_model_scores_held_out_texts_better_than_word_shares(spark, docs, empty):
-    from pyspark.sql import functions as F
-
     # Two made-up languages: a document keeps to one, which only a model with a memory can use.
     speak = lambda n: " ".join(f"{'ab'[n % 2]}{word}" for word in prose(n, 150, 60).split())
     texts = [(n, speak(n)) for n in range(600)]
@@ -239,8 +238,6 @@ def test_model_scores_held_out_texts_better_than_word_shares(spark, docs, empty)
 
 
 def test_model_learns_rare_words_too(spark):
-    from pyspark.sql import functions as F
-
     # Made-up texts of two vocabularies; each of their 6,000 words is less than a 5,000th of all.
     speak = lambda n: " ".join(f"{'ab'[n % 2]}{word}" for word in prose(n, 300, 3000).split())
     rows = language_model.score_documents(documents(spark, [(n, speak(n)) for n in range(1200)]), F.col("doc_id") % 7 == 2).collect()
@@ -248,6 +245,12 @@ def test_model_learns_rare_words_too(spark):
     assert sum(r.score - r.base_score for r in held) > 0.15 * sum(r.n_tokens for r in held)
 
 
+def test_unseen_words_keep_their_share_in_small_corpora(spark):
+    texts = [*((n, "red green blue") for n in range(20)), (20, "violet orange")]
+    row = language_model.score_documents(documents(spark, texts), F.col("doc_id") == 20).where("held_out").first()
+    assert row.n_known == 1 and row.score == pytest.approx(row.base_score, abs=3)
+
+
 def test_quality_limits_follow_the_source(spark, docs, empty):
     plain = [(n, prose(n, 90)) for n in range(300)]
     junk = [(900 + n, " ".join(f"{w}$$$#" for w in prose(n, 90).split())) for n in range(6)]

@@ -134,6 +134,8 @@ def train(texts: DataFrame, lexicon, words: int, start: dict[str, np.ndarray] |
         if not read:
             return
         for part, (rows, weights, vectors) in recurrent.learned(model, moments, read).items():
+            if not len(rows):
+                continue
             blocks, firsts = np.unique(rows // BLOCK, return_index=True)
             cut = lambda values: pa.array([piece.tobytes() for piece in np.split(values, firsts[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays(
