@@ -7,6 +7,7 @@ and returns documents with the same columns; the last adds the shard.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillpoint.llm.common import read_table, stored
 from tillpoint.llm.decontamination import remove_contaminated
@@ -33,7 +34,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents until sources have their target weights."""
-    return repeated(mix_sources(docs, cycling_weights(docs)))
+    rows = docs.select(F.struct("*").alias("__row"), "doc_id", "text", "source")
+    return repeated(mix_sources(rows, cycling_weights(docs))).select("__row.*")
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

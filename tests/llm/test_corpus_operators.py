@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, prose
 from tillpoint.llm import (
     decontamination, language_model, line_dedup, mixing, near_duplicates, quality, repeated_passages, sharding, token_counts, token_files,
@@ -64,6 +65,14 @@ def test_mix_meets_targets_with_whole_documents(spark, docs, empty):
     assert mixing.mix_sources(empty, mixing.cycling_weights(empty)).count() == 0
 
 
+def test_mix_stage_keeps_all_columns(spark):
+    many = documents(spark, [(n, prose(n, 30)) for n in range(60)])
+    mixed = many.withColumns({"copies": F.lit(5), "target": F.lit("t"), "source_size": F.lit(1)})
+    rows = corpus_pipeline.source_mix(spark, mixed, "")
+    assert rows.columns == mixed.columns
+    assert {(r["size"], r.copies, r.target, r.source_size) for r in rows.collect()} == {(7, 5, "t", 1)}
+
+
 def test_shards_are_even_stable_and_cover_all_rows(spark, docs, empty):
     table = sharding.lookup_table(10, 997)
     counts = Counter(table)
