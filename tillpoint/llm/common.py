@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind a path or URI, and the path in it, for files that tasks read and write themselves."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.FileSystem.from_uri("file:///" + (rest or path).lstrip("/"))
+    # Cluster settings name S3 by the scheme of the Hadoop client.
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
