@@ -1,5 +1,6 @@
 """Relational operators built from DataFrame calls."""
 
+from tillpoint.operators.components import connected_components, linked_groups
 from tillpoint.operators.mutations import add_column, check_length, retype, update
 from tillpoint.operators.ntile import global_ntile
 from tillpoint.operators.relational import (
@@ -15,7 +16,9 @@ __all__ = [
     "DEFAULT_BROADCAST_ROWS",
     "add_column",
     "check_length",
+    "connected_components",
     "global_ntile",
+    "linked_groups",
     "lookup_join",
     "retype",
     "share_of_total",
