@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: reading tables, cutting lineage, linking groups."""
+"""Helpers shared by the corpus operators: reading tables and files, cutting lineage, linking groups."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from functools import reduce
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillpoint.session import run_dir
+from tillpoint.operators.components import connected_components
+from tillpoint.session import stored
+
+__all__ = ["connected_components", "file_system", "read_table", "stored", "union_all"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,46 +27,5 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared folder and read it back.
-
-    Later steps then read files every executor sees, so a lost executor costs
-    a re-read and not a recomputation of what came before.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
-    """Component of every node that an edge touches: columns ``node`` and ``component`` (its smallest node).
-
-    Alternates two regrouping steps: first every node links its larger
-    neighbours to its smallest one, then its smaller neighbours.  Each group's
-    smallest member comes from a partial aggregate, and the neighbours are
-    joined to it, so a hub with millions of links is never held in one task.
-    Ends when a round changes no link; the number of rounds grows with the
-    logarithm of the longest chain.
-    """
-    links = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct()
-    links = stored(links, "links")
-    state = lambda: links.agg(F.count("*"), F.sum(F.xxhash64(F.greatest("a", "b"), F.least("a", "b")).cast("decimal(38,0)"))).first()
-    seen = state()
-    while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-        links = stored(small.where("a <> b").distinct(), "links")
-        now = state()
-        if now == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component"))
-            ).distinct()
-        seen = now
-
-
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
