@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillpoint.operators import add_column, check_length, global_ntile, retype, top_per_group, update, with_total
+from tillpoint.operators import add_column, check_length, global_ntile, global_ntiles, retype, tiles, top_per_group, update, with_total
 from tillpoint.operators.relational import lookup_join
 
 
@@ -28,6 +30,27 @@ def test_global_ntile_equals_builtin(spark, n, parts):
     assert got == exp
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 8, 2999, 3000, 3001])
+@pytest.mark.parametrize("k", [3, 7])
+def test_several_ntiles_equal_builtin(spark, monkeypatch, n, k):
+    monkeypatch.setattr(tiles, "FEW", 40)
+    monkeypatch.setattr(tiles, "SAMPLE", 60)
+    rnd = random.Random(n)
+    odd = lambda value: None if rnd.random() < 0.1 else value
+    rows = [(f"é{i}" if i else None, odd(rnd.randint(0, 4)), odd(Decimal(rnd.randint(-900, 900)) / 100), odd(date(2024, 1, rnd.randint(1, 28)))) for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, v int, price decimal(18,2), day date").repartition(5)
+    measures = {"a": [F.col("v"), F.col("id")], "b": [-F.col("price"), F.col("day"), F.col("id")], "c": [F.col("id")]}
+    got = global_ntiles(df, measures, k)
+    want = df.withColumns({name: F.ntile(k).over(Window.orderBy(*[c.asc_nulls_last() for c in order])) for name, order in measures.items()})
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_several_ntiles_need_an_order_without_ties(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "FEW", 40)
+    with pytest.raises(ValueError, match="tied"):
+        global_ntiles(spark.range(500).selectExpr("id", "1 AS v"), {"t": [F.col("v")]}, 3)
+
+
 def test_global_ntile_equal_values_sizes(spark):
     df = spark.createDataFrame([(i, 5) for i in range(8)], "id int, v int")
     got = global_ntile(df, [F.col("v").asc(), F.col("id").asc()], 3, "t").groupBy("t").count().orderBy("t").collect()

@@ -11,6 +11,7 @@ from tillpoint.operators.relational import (
     top_per_group,
     with_total,
 )
+from tillpoint.operators.tiles import global_ntiles
 
 __all__ = [
     "DEFAULT_BROADCAST_ROWS",
@@ -18,6 +19,7 @@ __all__ = [
     "check_length",
     "connected_components",
     "global_ntile",
+    "global_ntiles",
     "linked_groups",
     "lookup_join",
     "retype",

@@ -5,8 +5,8 @@ Revenue here is the sum of the invoice ``price`` (an invoice total) and
 
 RFM is scored at the grain of a customer *visit*: one row per customer,
 gender, age, payment method, mall and invoice date.  Each of the three
-measures is cut into three table-wide tiles with ``global_ntile``, which
-numbers rows in parallel instead of sorting the whole table in one task.
+measures is cut into three table-wide tiles with ``global_ntiles``, which only
+looks for the rows at which tiles begin and never sorts the table.
 With this grain recency is ascending, so tile 1 holds the most recent visits
 while most ``1xx`` codes are labelled lost; ``rfm_customer_segments`` offers
 the corrected grain (one row per customer) with recent buyers scored high.
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillpoint.functions import round_half_away, rounded_mean, to_money
-from tillpoint.operators import global_ntile
-from tillpoint.session import run_dir
+from tillpoint.operators import global_ntile, global_ntiles
+from tillpoint.session import run_dir, stored
 from tillpoint.sources import read_raw
 
 AS_OF = "2024-01-01"
@@ -146,11 +146,14 @@ def rfm_tiles(base: DataFrame, k: int = 3, recent_is_high: bool = False, tie_bre
     Each measure sorts ascending with NULLs last (recency descending when
     ``recent_is_high``), ties broken by ``tie_break`` ascending, NULLs last.
     """
-    ties = [_asc(c) for c in (tie_break or [*VISIT_KEYS, "last_date_order"])]
-    recency = F.col("last_date_order").desc_nulls_last() if recent_is_high else _asc("last_date_order")
-    out = global_ntile(base, [recency, *ties], k, "rfm_recency")
-    out = global_ntile(out, [_asc("total_orders"), *ties], k, "rfm_frequency")
-    return global_ntile(out, [_asc("revenue"), *ties], k, "rfm_monetary")
+    ties = [F.col(c) for c in (tie_break or [*VISIT_KEYS, "last_date_order"])]
+    days = F.col("last_date_order")
+    measures = {
+        "rfm_recency": [-days if recent_is_high else days, *ties],
+        "rfm_frequency": [F.col("total_orders"), *ties],
+        "rfm_monetary": [F.col("revenue"), *ties],
+    }
+    return global_ntiles(stored(base, "rfm-base"), measures, k)
 
 
 def rfm_code() -> Column:
