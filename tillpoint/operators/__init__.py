@@ -3,6 +3,7 @@
 from tillpoint.operators.components import connected_components, linked_groups
 from tillpoint.operators.mutations import add_column, check_length, retype, update
 from tillpoint.operators.ntile import global_ntile
+from tillpoint.operators.profile import profile_columns
 from tillpoint.operators.relational import (
     DEFAULT_BROADCAST_ROWS,
     lookup_join,
@@ -22,6 +23,7 @@ __all__ = [
     "global_ntiles",
     "linked_groups",
     "lookup_join",
+    "profile_columns",
     "retype",
     "share_of_total",
     "top_k",

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillpoint.schemas import RAW_TABLES
 
@@ -26,6 +27,25 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give a table its declared columns and types, in their order.
+
+    Other columns are left out and missing ones are NULL.  A value that can't be
+    converted fails the job and is named in the error.
+    """
+    found = dict(df.dtypes)
+
+    def column(field: StructField) -> Column:
+        name, kind = field.name, field.dataType
+        if found.get(name) in (None, kind.simpleString()):
+            return (F.col(name) if name in found else F.lit(None).cast(kind)).alias(name)
+        value = F.col(name)
+        problem = F.concat(F.lit(f"{name} is no {kind.simpleString()}: "), F.substring(value.cast("string"), 1, 40))
+        return F.when(value.isNotNull(), F.coalesce(value.try_cast(kind), F.raise_error(problem).cast(kind))).alias(name)
+
+    return df.select(*map(column, schema.fields))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create the Parquet table at ``path`` empty when it does not exist yet.
 
