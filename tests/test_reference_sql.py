@@ -21,6 +21,7 @@ PAIRS = [
     ("tillpoint.plans.cleaning", "tillpoint.plans.cleaning_sql"),
     ("tillpoint.plans.loading", "tillpoint.plans.loading_sql"),
     ("tillpoint.plans.orders_table", "tillpoint.plans.orders_table_sql"),
+    ("tillpoint.plans.sales_mart", "tillpoint.plans.sales_mart_sql"),
     ("tillpoint.plans.accounts", "tillpoint.plans.accounts_sql"),
     ("tillpoint.streaming.jobs", "tillpoint.streaming.jobs_sql"),
 ]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillpoint.functions import round_half_away
+from tillpoint.functions import round_half_away, rounded_mean, to_money
 from tillpoint.functions.dates import micros_between
 from tillpoint.plans.cleaning import clean_orders
 from tillpoint.schemas import CLEAN_ORDERS, RAW_ORDERS
@@ -65,15 +65,23 @@ def current_orders(spark: SparkSession, table: str) -> DataFrame:
     return _latest(read_versions(spark, table, _STORED_SCHEMA)).select(*CLEAN_ORDERS.fieldNames())
 
 
+def latest_orders(raw: DataFrame) -> DataFrame:
+    """The latest version of every order of a raw history, cleaned; orders without an id are left out."""
+    return _latest(_ranked(raw)).select(*CLEAN_ORDERS.fieldNames())
+
+
+def _ranked(raw: DataFrame) -> DataFrame:
+    rank = F.struct(F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS])
+    return clean_orders(raw.filter(F.col("order_id").isNotNull()).withColumn("__rank", rank), carry=("__rank",))
+
+
 def merge_order_batch(raw_batch: DataFrame, table: str, batch_id: str, compact_after: int = COMPACT_AFTER) -> bool:
     """Merge one raw batch into the orders table; False when the batch was merged before."""
     spark = raw_batch.sparkSession
     versions = committed(spark, table)
     if any(row.batch_id == batch_id for row in versions):
         return False
-    rank = F.struct(F.col("ingested_at"), *[F.col(c) for c in _TIE_COLUMNS])
-    fresh = raw_batch.filter(F.col("order_id").isNotNull()).withColumn("__rank", rank)
-    commit_version(spark, table, batch_id, write_version(_latest(clean_orders(fresh, carry=("__rank",))), table))
+    commit_version(spark, table, batch_id, write_version(_latest(_ranked(raw_batch)), table))
     if len(visible(versions)) + 1 >= compact_after:
         whole = write_version(_latest(read_versions(spark, table, _STORED_SCHEMA)), table)
         commit_version(spark, table, f"compaction-{whole}", whole, replaces=True)
@@ -152,5 +160,24 @@ def order_corrections_report(raw: DataFrame) -> DataFrame:
     ).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
 
 
+def order_value_report(orders: DataFrame) -> DataFrame:
+    """Orders and their value per month and product category, NULL a value in each.
+
+    ``orders`` holds one cleaned row per order, as ``current_orders`` and ``latest_orders`` return them.
+    ``mean_value`` is the mean of the orders that have an amount, rounded half away from zero.
+    """
+    months = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+    return orders.groupBy(*months, "product_category").agg(
+        F.count("*").alias("orders"),
+        F.count("order_amount").alias("valued_orders"),
+        to_money(F.sum("order_amount")).alias("order_value"),
+        rounded_mean("order_amount", 2, dtype="decimal(19,2)").alias("mean_value"),
+    )
+
+
+def run_order_value_report(spark: SparkSession, root: str) -> DataFrame:
+    return order_value_report(latest_orders(read_raw(spark, root, "raw_orders")))
+
+
 def run_order_corrections_report(spark: SparkSession, root: str) -> DataFrame:
     return order_corrections_report(read_raw(spark, root, "raw_orders"))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the merged orders table: the latest row per order id, cleaned."""
 
 from tillpoint.plans.cleaning_sql import CLEANED_COLUMNS
-from tillpoint.plans.sqlparts import round_half_away
+from tillpoint.plans.sqlparts import round_half_away, rounded_mean
 
 UPSERT_CLEAN_ORDERS_SQL = f"""
 WITH ranked AS (
@@ -35,3 +35,11 @@ SELECT year, month, orders, corrected_orders,
 FROM m
 ORDER BY year ASC NULLS LAST, month ASC NULLS LAST
 """
+
+ORDER_VALUE_REPORT_SQL = f"""
+WITH latest AS ({UPSERT_CLEAN_ORDERS_SQL})
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, product_category,
+       COUNT(*) AS orders, COUNT(order_amount) AS valued_orders, CAST(SUM(order_amount) AS DECIMAL(19,2)) AS order_value,
+       {rounded_mean('order_amount', 2, dtype='DECIMAL(19,2)')} AS mean_value
+FROM latest GROUP BY ALL
+"""
