@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 from fractions import Fraction
 from pathlib import Path
@@ -20,8 +21,8 @@ from tillpoint.streaming import jobs
 def test_invoice_batch_loads_once(spark, scratch):
     invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
     table = f"{scratch}/invoices"
-    first = loading.ingest_invoice_batch(invoices, table).first()
-    again = loading.ingest_invoice_batch(invoices, table).first()
+    first = loading.ingest_invoice_batch(invoices, table, "day").first()
+    again = loading.ingest_invoice_batch(invoices, table, "day").first()
     assert first == again
     assert loading.read_invoice_table(spark, table).count() == invoices.count() == first["rows"]
     exact_nulls = invoices.filter(F.col("price").isNull()).count()
@@ -32,8 +33,8 @@ def test_sales_batch_report_and_partitions(spark, scratch):
     root = data_dir("sf0.001")
     sales, products, stores = (read_raw(spark, root, n) for n in ("toy_sales", "toy_products", "toy_stores"))
     table = f"{scratch}/sales"
-    report = loading.ingest_sales_batch(sales, products, stores, table).first()
-    loading.ingest_sales_batch(sales, products, stores, table)
+    report = loading.ingest_sales_batch(sales, products, stores, table, "day").first()
+    loading.ingest_sales_batch(sales, products, stores, table, "day")
     assert loading.read_sales_table(spark, table).count() == sales.count()
     unknown_stores = sales.join(stores.select("store_id").distinct(), "store_id", "left_anti").count()
     assert report["unknown_stores"] == unknown_stores
@@ -52,43 +53,59 @@ def test_inventory_snapshot_replaces_previous(spark, scratch):
     assert loading.read_inventory_snapshot(spark, table).count() == 10 == report["rows"]
 
 
-def test_new_file_under_an_old_name_is_a_new_batch(spark, scratch):
+def drop_file(invoices, inbox, name):
+    """Put these invoices into the folder as one file."""
+    folder = f"{inbox}-{name}-{uuid.uuid4().hex}"
+    invoices.sparkSession.createDataFrame(invoices.collect(), invoices.schema).coalesce(1).write.parquet(folder)
+    Path(inbox).mkdir(exist_ok=True)
+    Path(f"{inbox}/{name}.parquet").write_bytes(next(Path(folder).glob("part-*.parquet")).read_bytes())
+
+
+def test_new_file_under_an_old_name_is_loaded(spark, scratch):
     invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
-    inbox, table = f"{scratch}/inbox", f"{scratch}/invoices"
-    for part in (invoices.limit(5), invoices.limit(7)):
-        spark.createDataFrame(part.collect(), invoices.schema).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/new")
-        source = next(Path(f"{scratch}/new").glob("part-*.parquet"))
-        Path(inbox).mkdir(exist_ok=True)
-        Path(f"{inbox}/today.parquet").write_bytes(source.read_bytes())
-        loading.ingest_invoice_batch(spark.read.schema(invoices.schema).parquet(f"{inbox}/today.parquet"), table)
-    assert loading.read_invoice_table(spark, table).count() == 12
+    for n in (5, 7):
+        drop_file(invoices.limit(n), f"{scratch}/inbox", "today's invoices")
+        loading.ingest_invoice_files(spark, f"{scratch}/inbox", f"{scratch}/invoices")
+    assert loading.read_invoice_table(spark, f"{scratch}/invoices").count() == 12
+
+
+def test_growing_folder_loads_each_file_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_BATCH", 2)
+    invoices, inbox, table = read_raw(spark, data_dir("sf0.001"), "mall_invoices"), f"{scratch}/inbox", f"{scratch}/invoices"
+    drop_file(invoices.limit(100), inbox, "a")
+    assert len(loading.ingest_invoice_files(spark, inbox, table)) == 1
+    for name in "bcd":
+        drop_file(invoices.limit(10), inbox, name)
+    assert len(loading.ingest_invoice_files(spark, inbox, table)) == 2
+    assert loading.ingest_invoice_files(spark, inbox, table) == []
+    assert loading.read_invoice_table(spark, table).count() == 130
 
 
-def test_batches_without_files_need_a_name(spark, scratch):
+def test_parts_of_one_file_are_batches_of_their_own(spark, scratch):
     invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
-    made = [spark.createDataFrame(invoices.limit(n).collect(), invoices.schema) for n in (3, 4)]
-    table = f"{scratch}/invoices"
-    with pytest.raises(ValueError):
-        loading.ingest_invoice_batch(made[0], table)
-    for name, batch in zip("ab", made):
-        loading.ingest_invoice_batch(batch, table, name)
-    assert loading.read_invoice_table(spark, table).count() == 7
+    female = F.coalesce(F.col("gender") == "Female", F.lit(False))
+    with pytest.raises(TypeError):
+        loading.ingest_invoice_batch(invoices, f"{scratch}/invoices")
+    for name, part in (("f", invoices.where(female)), ("other", invoices.where(~female))):
+        loading.ingest_invoice_batch(part, f"{scratch}/invoices", name)
+    assert loading.read_invoice_table(spark, f"{scratch}/invoices").count() == invoices.count()
 
 
-@pytest.mark.parametrize("step", ["write_report", "_record_batch"])
+@pytest.mark.parametrize("step", ["ingest_invoice_batch", "write_report", "_record_batch"])
 def test_load_stopped_midway_completes_when_run_again(spark, scratch, monkeypatch, step):
-    invoices = read_raw(spark, data_dir("sf0.001"), "mall_invoices")
-    table = f"{scratch}/invoices"
+    invoices, inbox, table = read_raw(spark, data_dir("sf0.001"), "mall_invoices"), f"{scratch}/inbox", f"{scratch}/invoices"
+    drop_file(invoices.limit(100), inbox, "a")
 
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(loading if step == "write_report" else ingest, step, stop)
+        patch.setattr(ingest if step == "_record_batch" else loading, step, stop)
         with pytest.raises(KeyboardInterrupt):
-            loading.ingest_invoice_batch(invoices, table)
-    assert loading.ingest_invoice_batch(invoices, table).first()["rows"] == invoices.count()
-    assert loading.read_invoice_table(spark, table).count() == invoices.count()
+            loading.ingest_invoice_files(spark, inbox, table)
+    drop_file(invoices.limit(30), inbox, "b")
+    assert len(loading.ingest_invoice_files(spark, inbox, table)) == 2
+    assert loading.read_invoice_table(spark, table).count() == 130
 
 
 def test_load_writes_few_files_per_month(spark, scratch):

@@ -21,10 +21,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillpoint.plans.retail import typed_products
 from tillpoint.schemas import MALL_INVOICES, TOY_INVENTORY, TOY_PRODUCTS_TYPED, TOY_SALES
 from tillpoint.session import run_dir
-from tillpoint.sources import read_raw
+from tillpoint.sources import read_raw, table_path
 from tillpoint.sources.ingest import (
     append_batch_once,
-    batch_fingerprint,
+    load_new_files,
     read_batches,
     unknown_id,
     unreadable_price_rows,
@@ -36,7 +36,7 @@ _SALES_PARTITIONS = StructType([StructField("year", IntegerType(), True), Struct
 
 
 def ingest_sales_batch(
-    sales: DataFrame, products: DataFrame, stores: DataFrame, table: str, batch_id: str | None = None
+    sales: DataFrame, products: DataFrame, stores: DataFrame, table: str, batch_id: str
 ) -> DataFrame:
     """Append a batch of sale lines to the sales table once; return the validation report.
 
@@ -45,7 +45,6 @@ def ingest_sales_batch(
     still loaded.  A batch already in the table is skipped.
     """
     spark = sales.sparkSession
-    batch_id = batch_id or batch_fingerprint(sales)
     flagged = unknown_id(sales, stores, "store_id", "__unknown_store")
     flagged = unknown_id(flagged, products, "product_id", "__unknown_product")
     append_batch_once(
@@ -65,6 +64,11 @@ def ingest_sales_batch(
     return spark.read.parquet(f"{table}/_reports/validation/batch_id={batch_id}")
 
 
+def ingest_sales_files(spark: SparkSession, path: str, products: DataFrame, stores: DataFrame, table: str) -> list[str]:
+    """Append the sale lines of all files under ``path`` that the table doesn't have yet; returns the new batches."""
+    return load_new_files(spark, path, TOY_SALES, table, lambda rows, name: ingest_sales_batch(rows, products, stores, table, name))
+
+
 def read_sales_table(spark: SparkSession, table: str) -> DataFrame:
     """The sales table with its six declared columns."""
     return read_batches(spark, table, TOY_SALES, _SALES_PARTITIONS)
@@ -116,14 +120,13 @@ def load_products(products: DataFrame, table: str) -> DataFrame:
     return spark.read.schema(TOY_PRODUCTS_TYPED).parquet(table)
 
 
-def ingest_invoice_batch(invoices: DataFrame, table: str, batch_id: str | None = None) -> DataFrame:
+def ingest_invoice_batch(invoices: DataFrame, table: str, batch_id: str) -> DataFrame:
     """Append a batch of invoices once; return its validation report.
 
     Counts NULL customer ids, NULL prices and NULL invoice dates while writing,
     and the invoice numbers that occur more than once within the batch.
     """
     spark = invoices.sparkSession
-    batch_id = batch_id or batch_fingerprint(invoices)
 
     def report(counts: dict) -> None:
         batch = read_invoice_table(spark, table, batch_id)
@@ -146,6 +149,11 @@ def ingest_invoice_batch(invoices: DataFrame, table: str, batch_id: str | None =
     return spark.read.parquet(f"{table}/_reports/validation/batch_id={batch_id}")
 
 
+def ingest_invoice_files(spark: SparkSession, path: str, table: str) -> list[str]:
+    """Append the invoices of all files under ``path`` that the table doesn't have yet; returns the new batches."""
+    return load_new_files(spark, path, MALL_INVOICES, table, lambda rows, name: ingest_invoice_batch(rows, table, name))
+
+
 def read_invoice_table(spark: SparkSession, table: str, batch_id: str | None = None) -> DataFrame:
     """The invoice table with its ten declared columns; one batch of it if named."""
     return read_batches(spark, table, MALL_INVOICES, batch_id=batch_id)
@@ -155,10 +163,10 @@ def read_invoice_table(spark: SparkSession, table: str, batch_id: str | None = N
 
 
 def run_ingest_toy_sales(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Load the folder's sale lines as one batch and return the sales table."""
+    """Load the files of the folder's sale lines that are new and return the sales table."""
     table = table or f"{run_dir(spark, 'ingest_toy_sales')}/toy_sales"
-    sales, products, stores = (read_raw(spark, root, n) for n in ("toy_sales", "toy_products", "toy_stores"))
-    ingest_sales_batch(sales, products, stores, table)
+    products, stores = (read_raw(spark, root, n) for n in ("toy_products", "toy_stores"))
+    ingest_sales_files(spark, table_path(root, "toy_sales"), products, stores, table)
     return read_sales_table(spark, table)
 
 
@@ -177,7 +185,7 @@ def run_ingest_toy_products(spark: SparkSession, root: str, table: str | None =
 
 
 def run_ingest_mall_invoices(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Append the folder's invoices as one batch and return the invoice table."""
+    """Append the files of the folder's invoices that are new and return the invoice table."""
     table = table or f"{run_dir(spark, 'ingest_mall_invoices')}/mall_invoices"
-    ingest_invoice_batch(read_raw(spark, root, "mall_invoices"), table)
+    ingest_invoice_files(spark, table_path(root, "mall_invoices"), table)
     return read_invoice_table(spark, table)

@@ -6,13 +6,17 @@ batch (for example after a failure between the write and the ledger update)
 rewrites the same files instead of adding rows; a small ledger of loaded
 batch ids lets a repeated load skip the work entirely.
 
+Files of a growing folder are loaded by ``load_new_files``.  It notes which files form a
+batch before it loads them.  A load that stopped midway is therefore repeated with the
+same files, whatever has arrived since.
+
 Row-level checks are collected with ``DataFrame.observe`` during the write
 itself, so a validation report costs no extra pass over the data.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -26,29 +30,62 @@ from tillpoint.operators.relational import broadcast_if_small
 from tillpoint.sources.tables import ensure_table
 
 LEDGER = "_batches"
+FILES = "_files"
 REPORTS = "_reports"
 
 FILES_PER_PARTITION = 4
 """Files that one batch adds to a table partition at most."""
 
+FILES_PER_BATCH = 1000
+"""New files that are loaded at once."""
+
+_FILE = StructType([
+    StructField("file_path", StringType()), StructField("file_size", LongType()), StructField("file_modification_time", TimestampType()),
+])
+_NOTED = StructType([*_FILE.fields, StructField("batch_id", StringType())])
+
 _LEDGER_SCHEMA = StructType(
     [StructField("batch_id", StringType(), False), StructField("loaded_at", TimestampType(), False)]
 )
 
 
-def batch_fingerprint(df: DataFrame) -> str:
-    """A batch id from path, size and modification time of the files a DataFrame reads.
+def load_new_files(
+    spark: SparkSession, path: str, schema: StructType, table: str, load: Callable[[DataFrame, str], object]
+) -> list[str]:
+    """Load the Parquet files under ``path`` that ``table`` doesn't have yet; returns the batches loaded.
 
-    A new file under an old name therefore is a new batch.  Data that doesn't
-    come straight from files has no such identity; its caller must name it.
+    ``load`` gets the rows of some files and the id of their batch, and has to append them by
+    ``append_batch_once``.  A file is known by its path, size and time of change, so a
+    new file under an old name is loaded as well.  One load at a time is assumed.
     """
-    facts = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
-    try:
-        files = df.select(F.xxhash64(*facts).alias("file")).distinct()
-    except AnalysisException as error:
-        raise ValueError("this batch isn't read from files; pass a batch_id") from error
-    count, total = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
-    return hashlib.sha1(f"{count} {total}".encode()).hexdigest()[:16]
+    facts = {f.name: F.col(f"_metadata.{f.name}") for f in _FILE.fields}
+    rows = spark.read.schema(schema).parquet(path)
+    there = rows.select(*[c.alias(name) for name, c in facts.items()]).distinct()
+    noted = f"{table}/{FILES}"
+    ensure_table(spark, noted, _NOTED)
+    ensure_table(spark, f"{table}/{LEDGER}", _LEDGER_SCHEMA)
+
+    def load_batch(batch_id: str) -> None:
+        files = spark.read.schema(_NOTED).parquet(noted).where(F.col("batch_id") == batch_id)
+        paths = [row.file_path for row in files.select("file_path").collect()]
+        # The list of paths keeps Spark from opening other files; the join leaves out files that were replaced since.
+        chosen = rows.where(facts["file_path"].isin(paths)).select("*", *[c.alias(f"__{name}") for name, c in facts.items()])
+        files = files.select(*[F.col(name).alias(f"__{name}") for name in facts])
+        load(chosen.join(F.broadcast(files), files.columns, "left_semi").select(*schema.fieldNames()), batch_id)
+
+    started = spark.read.schema(_NOTED).parquet(noted).select("batch_id").distinct()
+    done = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/{LEDGER}").select("batch_id")
+    loaded = [row.batch_id for row in started.join(done, "batch_id", "left_anti").collect()]
+    for batch_id in loaded:
+        load_batch(batch_id)
+    while True:
+        known = spark.read.schema(_NOTED).parquet(noted).drop("batch_id")
+        new = there.join(known, list(facts), "left_anti").orderBy("file_path").limit(FILES_PER_BATCH).collect()
+        if not new:
+            return loaded
+        loaded.append(uuid.uuid4().hex[:16])
+        spark.createDataFrame([(*row, loaded[-1]) for row in new], _NOTED).coalesce(1).write.mode("append").parquet(noted)
+        load_batch(loaded[-1])
 
 
 def batch_loaded(spark: SparkSession, table: str, batch_id: str) -> bool:
@@ -79,7 +116,7 @@ def write_report(spark: SparkSession, table: str, name: str, batch_id: str, metr
 def append_batch_once(
     df: DataFrame,
     table: str,
-    batch_id: str | None = None,
+    batch_id: str,
     partition_by: Sequence[tuple[str, Column]] = (),
     checks: dict[str, Column] | None = None,
     keep: Sequence[str] | None = None,
@@ -95,7 +132,6 @@ def append_batch_once(
     False when the batch was skipped.
     """
     spark = df.sparkSession
-    batch_id = batch_id or batch_fingerprint(df)
     ensure_table(spark, f"{table}/{LEDGER}", _LEDGER_SCHEMA)
     if batch_loaded(spark, table, batch_id):
         return False, {}
