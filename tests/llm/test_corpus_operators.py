@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -137,6 +138,20 @@ def test_token_files_round_trip(spark, docs, empty, scratch):
     assert token_files.read_token_files(token_files.write_token_files(empty, f"{scratch}/none", path, 2)).count() == 0
 
 
+def test_words_encode_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(4)
+    letters = "aAbzé ÉßÀÿ'''sdlmtrev019²ªµ×÷!<|>-_~\x7f\x1c\x00漢İſ\u0301\n\t  "  # made up to hit odd splits
+    texts = ["".join(draw.choices(letters, k=draw.randrange(25))) for _ in range(5000)]
+    texts += ["<|endoftext|>a", "x<|startoftext|>y", "", "Don't! it'S 1,234"]
+    encoder, library = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    assert encoder.split is not None
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])]
+    assert got == [code.ids for code in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_counts_equal_the_library(spark, docs, empty):
     from tokenizers import Tokenizer
 

@@ -39,7 +39,7 @@ LONG = 100
 """Words and pieces of so many characters are not remembered."""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in such vocabulary files: itself if printable, else one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in printable}
@@ -53,7 +53,7 @@ class TokenCounter:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         known: dict[bytes, int] = {bytes([b]): b for b in range(256)}
         self.ranks: dict[int, int] = {}
         self.joined: list[int] = []

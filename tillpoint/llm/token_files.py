@@ -9,19 +9,23 @@ are.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.common import read_table
+from tillpoint.llm.common import file_system, read_table
+from tillpoint.llm.token_counts import byte_letters
 from tillpoint.llm.wavelet import WaveletMatrix
 from tillpoint.session import run_dir
 
@@ -34,27 +38,70 @@ REMEMBERED = 1_000_000
 TOGETHER = 200
 """Texts that are encoded at once."""
 
+# Printable ASCII and Western European letters: normal forms leave them alone, and lower case is one letter for one.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+SPECIAL = "<|"
+"""How the strings of special tokens start."""
+
 INDEX = "part long, number long, path string, n_tokens long, doc_ids array<long>, lengths array<long>"
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary that never merges across white space, each distinct word once."""
+    """Encodes texts with a vocabulary that never merges across white space, each distinct word once.
+
+    Most words need no more of the library than its merges: if the vocabulary only
+    lower-cases them, splits them by a pattern and writes bytes as letters, this is
+    done here, and each distinct piece merges once.  Other words go through the
+    library as a whole.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.split = self._split_pattern(json.loads(self.tokenizer.to_str()))
+        letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.letters = {code: "".join(letters[byte] for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    @staticmethod
+    def _split_pattern(spec: dict) -> regex.Pattern | None:
+        """The pattern that splits words, or None where the vocabulary does more than is done here."""
+        normal = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if normal != ["NFC", "Replace", "Lowercase"] or [step["type"] for step in steps] != ["Split", "ByteLevel"]:
+            return None
+        white_space = spec["normalizer"]["normalizers"][1]["pattern"] == {"Regex": r"\s+"}
+        matches = steps[0]["behavior"] == "Removed" and steps[0]["invert"]
+        bare = not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+        marked = all(token["content"].startswith(SPECIAL) for token in spec["added_tokens"])
+        return regex.compile(steps[0]["pattern"]["Regex"]) if white_space and matches and bare and marked else None
+
+    def _merge(self, piece: str) -> bytes:
+        merged = self.merges.tokenize(piece if piece.isascii() else piece.translate(self.letters))
+        ids = self.pieces[piece] = array("I", [token.id for token in merged]).tobytes()
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers."""
         split = [text.split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        coded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(code.ids, dtype="<u4").tobytes()) for word, code in zip(new, coded))
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        others, pieces = [], self.pieces.get
+        for word in {word for words in split for word in words if word not in self.known}:
+            text = word.decode("utf-8", "replace")
+            if self.split and PLAIN.fullmatch(text) and SPECIAL not in text:
+                ids = [pieces(piece) or self._merge(piece) for piece in self.split.findall(text.lower())]
+                self.known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
+            else:
+                others.append((word, text))
+        coded = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        self.known.update((word, np.array(code.ids, dtype="<u4").tobytes()) for (word, _), code in zip(others, coded))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -63,11 +110,6 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, as executors reach it."""
-    return fs.FileSystem.from_uri("file://" + path.removeprefix("file:") if path.startswith("file:/") and not path.startswith("file://") else path)
-
-
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> DataFrame:
     """Write the ids of all documents under ``path``; returns the table of shards, kept beside them.
 
@@ -85,7 +127,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = _encoder(vocabulary).encode, TaskContext.get().partitionId()
-        store, folder = _open(path)
+        store, folder = file_system(path)
         store.create_dir(folder)
         ids, texts, size, number = [], [], 0, 0
 
@@ -127,7 +169,7 @@ def read_token_files(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 path, start, doc_ids, lengths = (column[row].as_py() for column in batch.columns)
-                store, name = _open(path)
+                store, name = file_system(path)
                 with store.open_input_file(name) as file:
                     tokens = WaveletMatrix.from_bytes(file.read()).tokens().astype("<u4")
                 ends = np.cumsum(lengths)
