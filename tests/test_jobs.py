@@ -15,6 +15,7 @@ from tests.conftest import data_dir
 from tillpoint.plans import apps, cleaning, customers, loading, orders_table, retail
 from tillpoint.schemas import MALL_INVOICES, RAW_ORDERS, TOY_INVENTORY, TOY_PRODUCTS, TOY_SALES, TOY_STORES
 from tillpoint.sources import ingest, read_raw
+from tillpoint.sources.versions import write_version
 from tillpoint.streaming import jobs
 
 
@@ -250,6 +251,44 @@ def test_streams_go_on_with_new_files_after_a_restart(spark, scratch):
         assert spark.read.parquet(table).count() == arrived * orders.count()
 
 
+def test_running_totals_are_the_same_after_compaction(spark, scratch, monkeypatch):
+    """Two streams that restart with new files, with a compaction every second micro-batch."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    root = data_dir("sf0.001")
+    sales, products, stores = (read_raw(spark, root, name) for name in ("toy_sales", "toy_products", "toy_stores"))
+    source, months, days = f"{scratch}/in", f"{scratch}/months", f"{scratch}/days"
+    expected = retail.monthly_revenue(sales, products, stores).select("year", "month", "revenue").collect()
+    on_time = sales.where(~jobs.too_late()).groupBy("store_id", "date_of_transaction").agg(F.sum("units_sold"), F.count("*")).collect()
+    for arrived in (1, 2):
+        sales.repartition(3).write.mode("append").parquet(source)
+        jobs._run(jobs.stream_monthly_revenue(spark, source, products, stores, months, f"{scratch}/c1", files_per_trigger=1))
+        for query in jobs.stream_daily_store_units(spark, source, days, f"{scratch}/late", f"{scratch}/c2", files_per_trigger=1):
+            jobs._run(query)
+        totals = jobs.current_totals(spark, months, ["year", "month"], ["revenue"])
+        assert set(totals.collect()) == {(y, m, r and arrived * r) for y, m, r in expected}
+        units = jobs.current_totals(spark, days, ["store_id", "date_of_transaction"], ["units", "sale_rows"])
+        assert set(units.collect()) == {(s, d, u if u is None else arrived * u, arrived * n) for s, d, u, n in on_time}
+    assert jobs._changes(spark, days)[0] == 4
+
+
+def test_a_stopped_compaction_changes_no_total(spark, scratch):
+    log = f"{scratch}/changes"
+    rows = [(None, 1, 0), ("a", 2, 0), ("a", 3, 1), ("b", 4, 2), (None, 5, 3), ("b", None, 4)]
+    spark.createDataFrame(rows, "key string, total int, batch_id long").write.partitionBy("batch_id").parquet(log)
+    read = lambda: set(jobs.current_totals(spark, log, ["key"], ["total"]).collect())
+    expected = {(None, 5), ("a", 3), ("b", None)}
+    assert read() == expected
+    # Totals that were written but never listed, as after a stop.
+    write_version(spark.createDataFrame([("a", 99, 1)], "key string, total int, batch_id long"), f"{log}_totals")
+    assert read() == expected
+    for before in (2, 2, 1, 4):
+        jobs.compact_changelog(spark, log, ["key"], before)
+        assert read() == expected
+    # The micro-batch after the last compaction runs once more and replaces its own rows.
+    jobs._changelog_writer(log, ["key"])(spark.createDataFrame([("b", 7)], "key string, total int"), 4)
+    assert read() == {(None, 5), ("a", 3), ("b", 7)}
+
+
 def test_late_lines_go_to_side_table(spark, scratch):
     root = data_dir("sf0.01")
     side, totals = jobs.stream_daily_store_units(

@@ -6,7 +6,11 @@ Spark's state store and emit the groups a micro-batch changed (``update``
 mode) to a *changelog* table, one ``batch_id=`` partition per micro-batch,
 written with dynamic partition overwrite so a replayed micro-batch replaces
 its own rows.  ``current_totals`` reads the changelog as the current result:
-for every group, the row of the latest micro-batch that touched it.
+for every group, the row of the latest micro-batch that touched it.  Every
+``COMPACT_EVERY`` micro-batches the totals so far are written beside the changelog,
+and readers then skip its older partitions, so they read one row per group and a
+bounded number of micro-batches however long a job has run.  Partitions up to the
+``batch_id`` of the last compaction are not read again and can be archived.
 
 Every job takes the location of its source, its output and its checkpoint as
 arguments, and ``run_*`` jobs place them in a fresh folder under the shared
@@ -31,8 +35,11 @@ from tillpoint.plans.retail import typed_products
 from tillpoint.schemas import CLEAN_ORDERS, MALL_INVOICES, RAW_ORDERS, TOY_SALES
 from tillpoint.session import run_dir
 from tillpoint.sources import read_raw, table_path
+from tillpoint.sources.versions import commit_version, committed, write_version
 
 LATE_AFTER_HOURS = 168
+COMPACT_EVERY = 100
+"""Micro-batches between two compactions of a changelog."""
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -58,28 +65,60 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _changelog_writer(path: str):
+def _changelog_writer(path: str, keys: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact_changelog(batch.sparkSession, path, keys, batch_id, changes.schema)
 
     return write
 
 
+def _changes(spark: SparkSession, changelog: str, schema: StructType | None = None) -> tuple[int, DataFrame]:
+    """The first micro-batch that no compaction covers, and all rows the current totals follow from."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    log = reader.parquet(changelog).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    compactions = committed(spark, f"{changelog}_totals")
+    if not compactions:
+        return 0, log
+    start, folder = int(compactions[-1].batch_id), compactions[-1].folder
+    totals = spark.read.schema(log.schema).parquet(f"{changelog}_totals/{folder}")
+    return start, totals.unionByName(log.where(F.col("batch_id") >= start))
+
+
+def _latest(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each group's row from the latest micro-batch that touched it."""
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+
+
+def compact_changelog(
+    spark: SparkSession, changelog: str, keys: Sequence[str], before: int, schema: StructType | None = None
+) -> None:
+    """Write the totals of all micro-batches before ``before`` beside the changelog, for readers to start from.
+
+    Those micro-batches must have ended: one that is replayed after a stop has to
+    come later.  Readers see the new totals once they are complete; a stop before
+    that leaves the earlier ones in place, and compacting again changes nothing.
+    """
+    start, changes = _changes(spark, changelog, schema)
+    if start >= before:
+        return
+    values = [name for name in changes.columns if name not in keys]
+    totals = _latest(changes.where(F.col("batch_id") < before), keys, values)
+    commit_version(spark, f"{changelog}_totals", str(before), write_version(totals, f"{changelog}_totals"), replaces=True)
+
+
 def current_totals(spark: SparkSession, changelog: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current result held in a changelog: each group's row from its latest micro-batch."""
-    log = spark.read.parquet(changelog)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    return _latest(_changes(spark, changelog)[1], keys, values)
 
 
-def _aggregate_to_changelog(agg: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog)).option(
+def _aggregate_to_changelog(
+    agg: DataFrame, keys: Sequence[str], changelog: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog, keys)).option(
         "checkpointLocation", checkpoint
     )
     if once:
@@ -138,7 +177,7 @@ def stream_monthly_revenue(
     agg = known.groupBy(
         F.year("date_of_transaction").alias("year"), F.month("date_of_transaction").alias("month")
     ).agg(to_money(F.sum(F.col("product_price") * F.col("units_sold"))).alias("revenue"))
-    return _aggregate_to_changelog(agg, changelog, checkpoint, once)
+    return _aggregate_to_changelog(agg, ["year", "month"], changelog, checkpoint, once)
 
 
 def run_stream_monthly_revenue(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -187,7 +226,9 @@ def stream_daily_store_units(
         .groupBy("store_id", "date_of_transaction")
         .agg(F.sum("units_sold").cast("bigint").alias("units"), F.count(F.lit(1)).alias("sale_rows"))
     )
-    return side.start(), _aggregate_to_changelog(agg, changelog, f"{checkpoint}/totals", once)
+    return side.start(), _aggregate_to_changelog(
+        agg, ["store_id", "date_of_transaction"], changelog, f"{checkpoint}/totals", once
+    )
 
 
 def run_stream_daily_store_units(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -215,7 +256,7 @@ def stream_spend_by_mall(
         to_money(F.sum("price")).alias("revenue"),
         F.count(F.lit(1)).alias("invoices"),
     )
-    return _aggregate_to_changelog(agg, changelog, checkpoint, once)
+    return _aggregate_to_changelog(agg, ["shopping_mall", "year"], changelog, checkpoint, once)
 
 
 def run_stream_spend_by_mall(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
