@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm.common import read_table, stored
+from tillpoint.llm.common import Steps, read_table, stored
 from tillpoint.llm.rolling import RollingHash
 
 BLOCKS = (0, 64, 128, 256)
@@ -130,11 +130,16 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("doc"), F.col("text").cast("binary").alias("text"))
     schema = "doc long, first int, last int, rank long, next_1 int, next_2 int, reach long"
-    live = stored(texts.mapInArrow(_suffixes(length), schema), "suffixes")
+    steps = Steps()
+    live = steps.store("suffixes", texts.mapInArrow(_suffixes(length), schema))
+    last = "suffixes"
     for block in ("next_1", "next_2"):
         live = _more_than_once(live, "rank").withColumn("rank", F.xxhash64("rank", block)).drop(block)
-        live = stored(live, "suffixes")
-    live = stored(_more_than_once(live, "rank"), "suffixes")
+        live = steps.store(f"suffixes-{block}", live)
+        steps.drop(last)
+        last = f"suffixes-{block}"
+    live = steps.store("repeated-suffixes", _more_than_once(live, "rank"))
+    steps.drop(last)
 
     reaches = live.groupBy("rank", "reach").agg(F.count("*").alias("times"), F.min(F.struct("doc", "first", "last")).alias("one"))
     reaches = stored(reaches, "reaches")
