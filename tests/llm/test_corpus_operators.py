@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import random
@@ -19,6 +20,7 @@ from tillpoint.llm import (
 )
 from tillpoint.llm.common import connected_components
 from tillpoint.llm.wavelet import WaveletMatrix
+from tillpoint.session import shared_dir
 
 
 def vocabulary(name):
@@ -242,6 +244,13 @@ def test_repeated_lines_equal_brute_force(spark, empty):
     assert line_dedup.find_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_leave_no_steps_behind(spark, docs):
+    steps = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tillpoint/*"))
+    before = steps()
+    line_dedup.find_repeated_lines(docs)
+    assert [os.path.basename(path).rpartition("-")[0] for path in steps() - before] == ["repeated-lines"]
+
+
 def test_model_scores_held_out_texts_better_than_word_shares(spark, docs, empty):
     # Two made-up languages: a document keeps to one, which only a model with a memory can use.
     speak = lambda n: " ".join(f"{'ab'[n % 2]}{word}" for word in prose(n, 150, 60).split())
