@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
+
 from tests.conftest import data_dir
 from tillpoint.plans.orders_table import current_orders, latest_orders, merge_order_batch, order_value_report
 from tillpoint.plans.retail import run_total_revenue
@@ -42,6 +44,19 @@ def test_mart_accounts_for_all_sales_and_revenue(spark, scratch):
         assert known.count() + aside.count() == sales.count()
 
 
+def test_both_kinds_of_sales_are_written_without_a_sort(spark, scratch, monkeypatch):
+    writers, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **options):
+        writers.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_sales_mart(*(spark.createDataFrame([], schema) for schema in (TOY_SALES, TOY_PRODUCTS, TOY_STORES)), f"{scratch}/mart")
+    assert writers == ["2"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_no_sales_make_empty_tables(spark, scratch):
     write_sales_mart(*(spark.createDataFrame([], schema) for schema in (TOY_SALES, TOY_PRODUCTS, TOY_STORES)), f"{scratch}/mart")
     assert read_sales_mart(spark, f"{scratch}/mart").count() == read_unknown_sales(spark, f"{scratch}/mart").count() == 0

@@ -15,7 +15,7 @@ from tillpoint.functions import to_money
 from tillpoint.operators import lookup_join
 from tillpoint.plans.retail import typed_products
 from tillpoint.schemas import MONEY_TOTAL, TOY_SALES
-from tillpoint.session import run_dir
+from tillpoint.session import run_dir, setting
 from tillpoint.sources import read_raw
 
 MART_COLUMNS = [
@@ -51,7 +51,9 @@ def write_sales_mart(sales: DataFrame, products: DataFrame, stores: DataFrame, t
         "revenue": to_money(F.col("product_price") * F.col("units_sold")),
         "profit": to_money((F.col("product_price") - F.col("product_cost")) * F.col("units_sold")),
     })
-    wide.drop("product_price", "product_cost").write.partitionBy("known").parquet(table)
+    # Both kinds of rows are written side by side, without sorting a whole task's wide rows first.
+    with setting(sales.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        wide.drop("product_price", "product_cost").write.partitionBy("known").parquet(table)
 
 
 def read_sales_mart(spark: SparkSession, table: str) -> DataFrame:
