@@ -70,3 +70,10 @@ def test_tables_and_previews_are_written(spark, scratch):
     assert profile["toy_stores", "store_id"] == (0, 0, 0) and len(profile) == 10
     assert {row.product_cost for row in spark.read.parquet(f"{scratch}/out/toy_products.parquet").collect()} == {Decimal("1299.99"), Decimal("2.00")}
     assert spark.read.csv(f"{scratch}/out/previews/toy_products", header=True).count() == 2
+
+
+def test_profile_groups_values_by_column_number(spark, capsys):
+    df = spark.createDataFrame([(1, "a")], "id int, name string")
+    profile_columns({"some": df}).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line and "value" in line]
+    assert shuffles and not any("column_name" in line for line in shuffles)

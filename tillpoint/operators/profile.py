@@ -17,14 +17,15 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     names, counted = [], None
     for table, df in tables.items():
-        names += [(table, column) for column in df.columns]
-        values = F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")) for column in df.columns])
-        rows = df.select(F.lit(table).alias("table_name"), F.explode(values).alias("v")).select("table_name", "v.*")
+        # Columns go by number, which is quicker to group by than their names.
+        values = F.posexplode(F.array(*[F.col(column).cast("string") for column in df.columns])).alias("at", "value")
+        rows = df.select(values).select((F.col("at") + len(names)).alias("number"), "value")
+        names += [(len(names) + at, table, column) for at, column in enumerate(df.columns)]
         counted = rows if counted is None else counted.unionByName(rows)
-    values = counted.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
-    found = values.groupBy("table_name", "column_name").agg(
+    values = counted.groupBy("number", "value").agg(F.count("*").alias("n"))
+    found = values.groupBy("number").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_values"), F.count("value").alias("distinct_values")
     )
-    listed = df.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    listed = df.sparkSession.createDataFrame(names, "number int, table_name string, column_name string")
     numbers = [F.coalesce(F.col(name), F.lit(0)).alias(name) for name in ("rows", "null_values", "distinct_values")]
-    return listed.join(found, ["table_name", "column_name"], "left").select("table_name", "column_name", *numbers)
+    return listed.join(found, "number", "left").select("table_name", "column_name", *numbers)
