@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -155,6 +156,13 @@ def test_words_encode_as_the_library_does():
     assert got == [code.ids for code in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_new_words_merge_together():
+    encoder = token_files.WordEncoder(vocabulary("word_bpe_49k.json"))
+    encoder.merges = Mock(wraps=encoder.merges)
+    encoder.encode([" ".join(f"{word}, {word}" for word in ("ab" * n + "é" * (n % 2) for n in range(1, 300))).encode()])
+    assert 0 < len(encoder.merges.mock_calls) <= 2
+
+
 def test_token_counts_equal_the_library(spark, docs, empty):
     from tokenizers import Tokenizer
 

@@ -13,7 +13,6 @@ import json
 import os
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,17 +50,24 @@ class WordEncoder:
 
     Most words need no more of the library than its merges: if the vocabulary only
     lower-cases them, splits them by a pattern and writes bytes as letters, this is
-    done here, and each distinct piece merges once.  Other words go through the
-    library as a whole.
+    done here.  All new pieces then merge in one call, and the vocabulary's mark for
+    the end of a piece tells their ids apart.  Other words go through the library as
+    a whole.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.merges = self.tokenizer.model
-        self.split = self._split_pattern(json.loads(self.tokenizer.to_str()))
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        spec = json.loads(self.tokenizer.to_str())
+        self.split = self._split_pattern(spec)
+        vocabulary, mark = self.merges.get_vocab(), spec["model"].get("end_of_word_suffix")
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
         letters = {byte: letter for letter, byte in byte_letters().items()}
         self.letters = {code: "".join(letters[byte] for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
         self.known: dict[bytes, bytes] = {}
@@ -78,12 +84,22 @@ class WordEncoder:
         matches = steps[0]["behavior"] == "Removed" and steps[0]["invert"]
         bare = not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
         marked = all(token["content"].startswith(SPECIAL) for token in spec["added_tokens"])
-        return regex.compile(steps[0]["pattern"]["Regex"]) if white_space and matches and bare and marked else None
-
-    def _merge(self, piece: str) -> bytes:
-        merged = self.merges.tokenize(piece if piece.isascii() else piece.translate(self.letters))
-        ids = self.pieces[piece] = array("I", [token.id for token in merged]).tobytes()
-        return ids
+        closed = bool(spec["model"].get("end_of_word_suffix"))
+        # Runs of letters must be pieces as a whole: what is tried before them starts with an apostrophe.
+        pattern = steps[0]["pattern"]["Regex"]
+        before, letters, _ = pattern.partition(r"[\p{L}]+|")
+        whole = letters and all(part.startswith("'") for part in before.split("|") if part)
+        return regex.compile(pattern) if white_space and matches and bare and marked and closed and whole else None
+
+    def _merge(self, pieces: str) -> list[bytes]:
+        """Ids of every piece in a string of pieces with spaces between them."""
+        if not pieces:
+            return []
+        coded = self.merges.encode_batch_fast([pieces], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, dtype="<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers."""
@@ -92,14 +108,20 @@ class WordEncoder:
             self.known.clear()
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        others, pieces = [], self.pieces.get
-        for word in {word for words in split for word in words if word not in self.known}:
+        new, letters, cut, others = set().union(*split).difference(self.known), [], [], []
+        for word in new:
+            if self.split and word.isalpha():
+                letters.append(word)
+                continue
             text = word.decode("utf-8", "replace")
             if self.split and PLAIN.fullmatch(text) and SPECIAL not in text:
-                ids = [pieces(piece) or self._merge(piece) for piece in self.split.findall(text.lower())]
-                self.known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
+                cut.append((word, self.split.findall(text.lower())))
             else:
                 others.append((word, text))
+        self.known.update(zip(letters, self._merge(b" ".join(letters).lower().decode()), strict=True))
+        pieces = list({piece for _, found in cut for piece in found}.difference(self.pieces))
+        self.pieces.update(zip(pieces, self._merge(" ".join(pieces).translate(self.letters)), strict=True))
+        self.known.update((word, b"".join(map(self.pieces.__getitem__, found))) for word, found in cut)
         coded = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
         self.known.update((word, np.array(code.ids, dtype="<u4").tobytes()) for (word, _), code in zip(others, coded))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
